@@ -70,9 +70,31 @@ def build_silver(spark: SparkSession, landing: str, wh: Warehouse, cfg: StudyCon
         guarded = quality.require_source_file(conformed)
         wh.replace(quality.quarantine_trips(guarded, cfg), f"silver_{service}_quarantine")
         clean.append(wh.replace(quality.clean_trips(guarded, cfg), f"silver_{service}_clean"))
+    return store_silver(wh, clean)
+
+
+def store_silver(wh: Warehouse, clean: list[DataFrame]) -> DataFrame:
+    """De-duplicate the union of clean tables into the stored ``silver_trips``."""
     return wh.replace(deduplicate(union_services(*clean)), "silver_trips", cluster_by=SILVER_CLUSTER)
 
 
+def rebuild_from_clean(wh: Warehouse, clean: list[DataFrame], zones_raw: DataFrame, weather_docs: DataFrame | None,
+                       cfg: StudyConfig = DEFAULT) -> Lakehouse:
+    """Recompute Silver, the zone list and every mart over all history from stored clean tables.
+
+    This is the refresh after a late file, a re-delivered trip or a revised value: everything
+    downstream of the clean tables is a full recomputation, so old trips can change segment
+    when the zone list changes.
+    """
+    silver = store_silver(wh, clean)
+    dim = wh.replace(zone_dimension(zones_raw), "dim_zone")
+    wh.replace(infer_toll_zones(silver, dim, cfg), "gold_crz_zones")
+    weather = wh.replace(daily_weather(weather_docs), "silver_weather_daily") if weather_docs is not None else None
+    lake = Lakehouse(wh, cfg)
+    build_marts(lake, weather)
+    return lake
+
+
 def build_zones(spark: SparkSession, landing: str, wh: Warehouse, silver: DataFrame,
                 cfg: StudyConfig = DEFAULT) -> DataFrame:
     """``dim_zone`` from the lookup, then the inferred toll-zone list."""
