@@ -58,8 +58,8 @@ class Lakehouse:
 def conformed_feeds(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAULT) -> dict[str, DataFrame]:
     """Both raw trip tables conformed to the canonical shape, keyed by service."""
     return {
-        "hvfhv": conform_hvfhv(tables.read_table(spark, landing, tables.FHVHV), cfg),
-        "yellow": conform_yellow(tables.read_table(spark, landing, tables.YELLOW), cfg),
+        "hvfhv": conform_hvfhv(tables.read_spread(spark, landing, tables.FHVHV), cfg),
+        "yellow": conform_yellow(tables.read_spread(spark, landing, tables.YELLOW), cfg),
     }
 
 
