@@ -1,8 +1,11 @@
 """Gold marts built from segment-tagged trips.
 
-Every mart is one aggregation of trip rows (never of another mart), so averages and
-percentiles are computed from trips and never rolled up from daily results. Each aggregation
-runs partially inside every task before its shuffle, so a hot key costs one row per task.
+The additive marts (daily segment, platform daily, fee summary, weather demand) roll up one
+pre-aggregate of trips at their common finest grain, which carries sums and counts; means are
+recomputed from those, never averaged. The wait marts need percentiles, which do not roll up,
+so they aggregate trips directly, and the era grain never reads the daily one. Every
+aggregation runs partially inside each task before its shuffle, so a hot key costs one row per
+task.
 """
 
 from __future__ import annotations
@@ -27,17 +30,48 @@ def _valid_wait() -> Column:
     return F.when(F.col("wait_min") >= 0, F.col("wait_min"))
 
 
-def platform_daily(seg: DataFrame) -> DataFrame:
-    """Daily ride-hail KPIs per platform, segment and fee era."""
-    rows = seg.filter(F.col("service") == "hvfhv")
+# The finest grain shared by the additive marts.
+GRAIN = ("pickup_date", "pickup_hour", "period", "fee_era", "service", "platform_code", "platform", "crz_segment")
+
+
+def segment_grain(seg: DataFrame) -> DataFrame:
+    """Sums and counts of segment-tagged trips at :data:`GRAIN`, in one pass over trips.
+
+    Every additive mart rolls up from this table, so trips are scanned once for all of them.
+    Means are carried as (sum, count) pairs and recomputed after rolling up, never averaged.
+    """
+    valid_wait = _valid_wait()
+    charged_fee = F.when(_charged(), F.col("cbd_congestion_fee"))
+    return seg.groupBy(*GRAIN).agg(
+        F.count("*").alias("trips"),
+        F.sum("passenger_fare").alias("fare_sum"),
+        F.count("passenger_fare").alias("fare_n"),
+        F.sum("tips").alias("tips_sum"),
+        F.count("tips").alias("tips_n"),
+        F.sum("driver_pay").alias("pay_sum"),
+        F.count_if(_charged()).alias("trips_with_fee"),
+        F.sum("cbd_congestion_fee").alias("fee_sum"),
+        F.sum(charged_fee).alias("charged_fee_sum"),
+        F.sum(valid_wait).alias("wait_sum"),
+        F.count(valid_wait).alias("wait_n"),
+    )
+
+
+def _mean(total: str, n: str) -> Column:
+    return ratio(F.sum(total), F.sum(n))
+
+
+def platform_daily(grain: DataFrame) -> DataFrame:
+    """Daily ride-hail KPIs per platform, segment and fee era (from :func:`segment_grain`)."""
+    rows = grain.filter(F.col("service") == "hvfhv")
     g = rows.groupBy(
         F.col("pickup_date").alias("service_date"), "platform_code", "platform", "crz_segment", "fee_era"
     ).agg(
-        F.count("*").alias("trips"),
-        F.avg("passenger_fare").alias("avg_passenger_fare"),
-        F.avg(_valid_wait()).alias("avg_wait_min"),
-        F.sum("driver_pay").alias("total_driver_pay"),
-        F.sum("passenger_fare").alias("_fare"),
+        F.sum("trips").cast("bigint").alias("trips"),
+        _mean("fare_sum", "fare_n").alias("avg_passenger_fare"),
+        _mean("wait_sum", "wait_n").alias("avg_wait_min"),
+        F.sum("pay_sum").alias("total_driver_pay"),
+        F.sum("fare_sum").alias("_fare"),
     )
     return g.select(
         "service_date", "platform_code", "platform", "crz_segment", "fee_era", "trips",
@@ -46,32 +80,32 @@ def platform_daily(seg: DataFrame) -> DataFrame:
     )
 
 
-def daily_segment(seg: DataFrame) -> DataFrame:
+def daily_segment(grain: DataFrame) -> DataFrame:
     """Daily trips, fares, tips, pay and fees per service, platform, segment and era."""
-    return seg.groupBy(
+    return grain.groupBy(
         F.col("pickup_date").alias("service_date"), "period", "fee_era", "service", "platform_code",
         "platform", "crz_segment",
     ).agg(
-        F.count("*").alias("trips"),
-        F.sum("passenger_fare").alias("total_passenger_fare"),
-        F.avg("tips").alias("avg_tips"),
-        F.avg("passenger_fare").alias("avg_passenger_fare"),
-        F.sum("driver_pay").alias("total_driver_pay"),
-        F.count_if(_charged()).alias("trips_with_fee"),
-        F.sum("cbd_congestion_fee").alias("total_cbd_fee"),
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("fare_sum").alias("total_passenger_fare"),
+        _mean("tips_sum", "tips_n").alias("avg_tips"),
+        _mean("fare_sum", "fare_n").alias("avg_passenger_fare"),
+        F.sum("pay_sum").alias("total_driver_pay"),
+        F.sum("trips_with_fee").cast("bigint").alias("trips_with_fee"),
+        F.sum("fee_sum").alias("total_cbd_fee"),
     )
 
 
-def fee_summary(seg: DataFrame) -> DataFrame:
+def fee_summary(grain: DataFrame) -> DataFrame:
     """Monthly fee incidence, fares, pay and driver share per era, service, platform, segment."""
-    g = seg.groupBy("period", "fee_era", "service", "platform_code", "platform", "crz_segment").agg(
-        F.count("*").alias("trips"),
-        F.count_if(_charged()).alias("trips_with_fee"),
-        F.sum("cbd_congestion_fee").alias("total_cbd_fee"),
-        F.avg(F.when(_charged(), F.col("cbd_congestion_fee"))).alias("avg_fee_when_charged"),
-        F.sum("passenger_fare").alias("total_passenger_fare"),
-        F.avg("passenger_fare").alias("avg_passenger_fare"),
-        F.sum("driver_pay").alias("total_driver_pay"),
+    g = grain.groupBy("period", "fee_era", "service", "platform_code", "platform", "crz_segment").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("trips_with_fee").cast("bigint").alias("trips_with_fee"),
+        F.sum("fee_sum").alias("total_cbd_fee"),
+        _mean("charged_fee_sum", "trips_with_fee").alias("avg_fee_when_charged"),
+        F.sum("fare_sum").alias("total_passenger_fare"),
+        _mean("fare_sum", "fare_n").alias("avg_passenger_fare"),
+        F.sum("pay_sum").alias("total_driver_pay"),
     )
     return g.select(
         "period", "fee_era", "service", "platform_code", "platform", "crz_segment", "trips", "trips_with_fee",
@@ -134,14 +168,14 @@ def wait_era(seg: DataFrame) -> DataFrame:
     )
 
 
-def weather_demand(seg: DataFrame, weather_daily: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def weather_demand(grain: DataFrame, weather_daily: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Daily trips per service with the station's weather and a weather class.
 
-    Trips are aggregated to days first; only then is the (small) station series joined, so the
-    join never touches trip rows.
+    Trips are aggregated to days first (from :func:`segment_grain`); only then is the (small)
+    station series joined, so the join never touches trip rows.
     """
-    daily = seg.groupBy(F.col("pickup_date").alias("service_date"), "period", "fee_era", "service").agg(
-        F.count("*").alias("trips")
+    daily = grain.groupBy(F.col("pickup_date").alias("service_date"), "period", "fee_era", "service").agg(
+        F.sum("trips").cast("bigint").alias("trips")
     )
     station = weather_daily.filter(F.col("station_id") == cfg.weather_station).select(
         F.col("obs_date"), F.col("prcp"), F.col("snow"), F.col("tmax"), F.col("tmin")

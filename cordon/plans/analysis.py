@@ -39,7 +39,8 @@ def toll_gap_end_to_end(spark: SparkSession, landing: str) -> DataFrame:
     silver = build_silver(spark, landing, wh)
     build_zones(spark, landing, wh, silver)
     lake = Lakehouse(wh)
-    daily = wh.replace(marts.daily_segment(lake.segments()), "gold_daily_segment", cluster_by=("service_date",))
+    daily = wh.replace(marts.daily_segment(marts.segment_grain(lake.segments())), "gold_daily_segment",
+                       cluster_by=("service_date",))
     return answers.segment_gap(daily)
 
 

@@ -6,8 +6,9 @@ Stages (each stored table is a full recomputation that replaces the previous cop
 2. De-duplicate the union of the clean tables into ``silver_trips`` (the one shuffle of all
    trips), stored clustered by pickup date and pickup zone.
 3. Shape the zone lookup into ``dim_zone`` and learn ``gold_crz_zones`` from Silver.
-4. Tag Silver trips of the study window with their zone segment (not stored) and build the
-   six trip marts plus the weather table from it.
+4. Tag Silver trips of the study window with their zone segment (not stored), store one
+   pre-aggregate at the finest mart grain, roll the additive marts up from it, and build the
+   two percentile marts from trips.
 
 Stored tables cut the lineage between stages: a lost executor re-runs only the stage it was
 in, and every later reader scans compact Parquet instead of re-running earlier stages.
@@ -109,13 +110,14 @@ def build_weather(spark: SparkSession, landing: str, wh: Warehouse) -> DataFrame
 def build_marts(lake: Lakehouse, weather: DataFrame | None = None) -> None:
     """Every trip mart from the segment view; the weather mart when weather is given."""
     wh, seg = lake.warehouse, lake.segments()
-    wh.replace(marts.daily_segment(seg), "gold_daily_segment", cluster_by=MART_CLUSTER)
-    wh.replace(marts.platform_daily(seg), "gold_platform_daily", cluster_by=MART_CLUSTER)
-    wh.replace(marts.fee_summary(seg), "gold_fee_summary")
+    grain = wh.replace(marts.segment_grain(seg), "gold_segment_grain", cluster_by=("pickup_date",))
+    wh.replace(marts.daily_segment(grain), "gold_daily_segment", cluster_by=MART_CLUSTER)
+    wh.replace(marts.platform_daily(grain), "gold_platform_daily", cluster_by=MART_CLUSTER)
+    wh.replace(marts.fee_summary(grain), "gold_fee_summary")
     wh.replace(marts.wait_times(seg), "gold_wait_times", cluster_by=MART_CLUSTER)
     wh.replace(marts.wait_era(seg), "gold_wait_era")
     if weather is not None:
-        wh.replace(marts.weather_demand(seg, weather, lake.cfg), "gold_weather_demand", cluster_by=MART_CLUSTER)
+        wh.replace(marts.weather_demand(grain, weather, lake.cfg), "gold_weather_demand", cluster_by=MART_CLUSTER)
 
 
 def refresh(spark: SparkSession, landing: str, root: str, cfg: StudyConfig = DEFAULT,

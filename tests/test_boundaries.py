@@ -166,19 +166,36 @@ def test_wait_counts_and_percentiles(spark):
 
 
 def test_weather_classes_in_order(spark):
-    daily = spark.createDataFrame(
-        [(dt.date(2025, 1, d), "2025-01", "toll", "hvfhv", 10) for d in (6, 7, 8, 9)],
-        "pickup_date date, period string, fee_era string, service string, n int",
-    )
-    seg = daily.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n")))).drop("n", "k")
+    rows = [hv_row(pickup_datetime=dt.datetime(2025, 1, d, 9, 0, i), dropoff_datetime=dt.datetime(2025, 1, d, 9, 30))
+            for d in (6, 7, 8, 9) for i in range(3)]
+    seg = conform_hvfhv(hv(spark, rows)).withColumn("crz_segment", F.lit("outside"))
     w = spark.createDataFrame(
         [(dt.date(2025, 1, 6), "USW00099901", None, 1.0, 1.0, 0.0),
          (dt.date(2025, 1, 7), "USW00099901", 5.0, 0.0, 1.0, 0.0),
          (dt.date(2025, 1, 8), "USW00099901", 4.9, None, 1.0, 0.0)],
         "obs_date date, station_id string, prcp double, snow double, tmax double, tmin double",
     )
-    got = {r.service_date.day: r.weather_class for r in marts.weather_demand(seg, w).collect()}
-    assert got == {6: "snow", 7: "wet", 8: "dry", 9: "no_data"}
+    out = marts.weather_demand(marts.segment_grain(seg), w).collect()
+    assert {r.service_date.day: r.weather_class for r in out} == {6: "snow", 7: "wet", 8: "dry", 9: "no_data"}
+    assert {r.trips for r in out} == {3}
+
+
+def test_marts_from_the_grain_equal_marts_from_trips(spark):
+    rows = [hv_row(base_passenger_fare=f, tips=t, driver_pay=p, cbd_congestion_fee=c,
+                   pickup_datetime=T0 + dt.timedelta(hours=h), dropoff_datetime=T0 + dt.timedelta(hours=h, minutes=9))
+            for h, f, t, p, c in ((0, 10.0, None, 7.0, 1.5), (1, None, 2.0, None, 0.0), (5, 4.0, 1.0, 3.0, 1.5),
+                                  (30, 0.0, 0.0, 0.0, 0.0))]
+    seg = conform_hvfhv(hv(spark, rows)).withColumn("crz_segment", F.lit("outside"))
+    direct = seg.groupBy("period").agg(
+        F.count("*").alias("trips"), F.avg("passenger_fare").alias("avg_fare"), F.avg("tips").alias("avg_tips"),
+        F.sum("driver_pay").alias("pay"), F.avg(F.when(F.col("cbd_congestion_fee") > 0, F.col("cbd_congestion_fee")))
+        .alias("avg_fee"))
+    fees = marts.fee_summary(marts.segment_grain(seg)).collect()[0]
+    d = direct.collect()[0]
+    assert (fees.trips, fees.avg_passenger_fare, fees.total_driver_pay, fees.avg_fee_when_charged) == (
+        d.trips, d.avg_fare, d.pay, d.avg_fee)
+    daily = marts.daily_segment(marts.segment_grain(seg)).orderBy("service_date").collect()
+    assert [r.trips for r in daily] == [3, 1] and daily[1].avg_passenger_fare == 0.0
 
 
 def test_latest_fetch_wins_and_later_null_replaces(spark):
