@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,10 +26,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return table_exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a stored table; a missing table reads as an empty frame of ``schema``."""
@@ -76,6 +74,17 @@ class Warehouse:
         return layout_stats(self.spark, self.path(name))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path`` (resolving it lists the folder only)."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def layout_stats(spark: SparkSession, path: str) -> DataFrame:
     """Number of data files and their total size under ``path``."""
     files = spark.read.parquet(path).select(

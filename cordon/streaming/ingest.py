@@ -11,10 +11,13 @@ Bronze keeps rows as delivered, plus lineage: ``_source_file`` (the file's base
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cordon.sources.storage import table_exists
+
 # One fetched weather document: header fields first, the results array last.
 WEATHER_DOC_FIELDS = ("station", "start", "end", "fetched_at")
 
@@ -114,11 +117,11 @@ def load_csv_once(spark: SparkSession, pattern: str, target: str, staging: str)
             spark.read.option("header", "true").option("inferSchema", "true").csv(pattern)
             .withColumn("source_file", F.col("_metadata.file_name"))
         )
-    except Exception as err:  # an empty landing has no file to read
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:  # an empty landing has no file to read
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return 0
         raise
-    if _exists(spark, target):
+    if table_exists(spark, target):
         loaded = spark.read.parquet(target).select("source_file").distinct()
         rows = rows.join(loaded, "source_file", "left_anti")
     rows = rows.select(*[c for c in rows.columns if c != "source_file"], "source_file")
@@ -129,8 +132,3 @@ def load_csv_once(spark: SparkSession, pattern: str, target: str, staging: str)
         staged.write.mode("append").parquet(target)
     return n
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

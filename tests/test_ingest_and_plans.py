@@ -137,3 +137,21 @@ def test_tag_segments_on_empty_zone_list(spark):
     silver = conform_hvfhv(spark.createDataFrame([hv_row()], HV_SCHEMA))
     empty = spark.createDataFrame([], "zone_id int, in_crz boolean")
     assert [r.crz_segment for r in tag_segments(silver, empty).collect()] == ["outside"]
+
+
+def test_streaming_batch_without_lineage_commits_nothing(spark):
+    source, out = _tmp(), _tmp()
+    rows = [hv_row(), hv_row(source_file=None)]
+    spark.createDataFrame(rows, HV_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{source}/bronze")
+    schema = spark.read.parquet(f"{source}/bronze").schema
+    from cordon.streaming.silver_stream import stream_feed
+
+    try:
+        stream_feed(spark, "hvfhv", f"{source}/bronze", schema, conform_hvfhv, f"{out}/clean", f"{out}/quar",
+                    f"{out}/_cp")
+    except Exception as err:
+        assert "has_source_file" in str(err)
+    else:
+        raise AssertionError("a row without lineage must fail the stream")
+    clean_schema = conform_hvfhv(spark.createDataFrame(rows, HV_SCHEMA)).schema
+    assert spark.read.schema(clean_schema).parquet(f"{out}/clean").count() == 0
