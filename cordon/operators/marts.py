@@ -18,8 +18,10 @@ from cordon.functions.numeric import ratio, round_half_up
 from cordon.operators.joins import small_side
 
 # Accuracy of the percentile sketches: the rank error is at most count / accuracy, well within
-# a thousandth of the group size.
-PERCENTILE_ACCURACY = 100_000
+# a thousandth of the group size. Daily groups are many and small, so they keep Spark's default
+# (bounded memory per group); era groups are few and large and get a finer sketch.
+DAILY_PERCENTILE_ACCURACY = 10_000
+ERA_PERCENTILE_ACCURACY = 100_000
 
 
 def _charged() -> Column:
@@ -116,14 +118,14 @@ def fee_summary(grain: DataFrame) -> DataFrame:
     )
 
 
-def _wait_measures() -> list[Column]:
+def _wait_measures(accuracy: int) -> list[Column]:
     valid = _valid_wait()
     return [
         F.count("*").alias("trips"),
         F.count_if(F.col("wait_min") >= 0).alias("trips_with_valid_wait"),
         F.count_if(F.col("wait_min") < 0).alias("negative_waits_excluded"),
         # One sketch answers both quantiles.
-        F.percentile_approx(valid, [0.5, 0.9], PERCENTILE_ACCURACY).alias("_q"),
+        F.percentile_approx(valid, [0.5, 0.9], accuracy).alias("_q"),
     ]
 
 
@@ -140,7 +142,7 @@ def wait_times(seg: DataFrame) -> DataFrame:
     g = rows.groupBy(
         F.col("pickup_date").alias("service_date"), "pickup_hour", "fee_era", "platform_code", "platform",
         "crz_segment",
-    ).agg(*_wait_measures())
+    ).agg(*_wait_measures(DAILY_PERCENTILE_ACCURACY))
     return g.select(
         "service_date", "pickup_hour", "fee_era", "platform_code", "platform", "crz_segment", *_wait_outputs()
     )
@@ -160,7 +162,7 @@ def wait_era(seg: DataFrame) -> DataFrame:
             [F.col(c) for c in keys if c != "pickup_hour"],
         ],
         *[F.col(c) for c in keys],
-    ).agg(*_wait_measures(), F.grouping("pickup_hour").alias("_g"))
+    ).agg(*_wait_measures(ERA_PERCENTILE_ACCURACY), F.grouping("pickup_hour").alias("_g"))
     scope = F.when(F.col("_g") == 1, F.lit("all_hours")).otherwise(F.lit("by_hour"))
     return g.select(
         "fee_era", scope.alias("hour_scope"), "pickup_hour", "platform_code", "platform", "crz_segment",

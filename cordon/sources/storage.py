@@ -86,8 +86,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def layout_stats(spark: SparkSession, path: str) -> DataFrame:
-    """Number of data files and their total size under ``path``."""
-    files = spark.read.parquet(path).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
-    ).distinct()
-    return files.agg(F.count("*").alias("files"), F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("bytes"))
+    """Number of Parquet data files under ``path`` and their total size in bytes.
+
+    The binary-file source lists files with their sizes; the content column is never selected,
+    so no file is opened.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "length")
+    )
+    return files.agg(
+        F.count("*").cast("bigint").alias("files"), F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("bytes")
+    )
