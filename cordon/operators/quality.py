@@ -19,6 +19,20 @@ def quarantine_trips(conformed: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     return conformed.filter(~passes_drop_rules(cfg)).withColumn("quarantine_reasons", failed_drop_rules(cfg))
 
 
+def validate_trips(conformed: DataFrame, cfg: StudyConfig = DEFAULT, status_col: str = "_status") -> DataFrame:
+    """Every row with its failed drop rules and a status, ``clean`` or ``quarantine``.
+
+    Filtering on the status gives exactly :func:`clean_trips` (plus an empty reasons list) and
+    :func:`quarantine_trips`, so both can be stored from one pass over the input.
+    """
+    reasons = failed_drop_rules(cfg)
+    return conformed.select(
+        *conformed.columns,
+        reasons.alias("quarantine_reasons"),
+        F.when(passes_drop_rules(cfg), F.lit("clean")).otherwise(F.lit("quarantine")).alias(status_col),
+    )
+
+
 def expectation_metrics(conformed: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Passed and failed row counts per service and rule, over every conformed row.
 

@@ -62,7 +62,7 @@ def conform_yellow(spark: SparkSession, landing: str) -> DataFrame:
 def quarantine_trips(spark: SparkSession, landing: str) -> DataFrame:
     """Both stored quarantine tables: rows failing a drop rule, with the failed rule names."""
     lake = _lake(spark, landing)
-    return union_services(lake.table("silver_hvfhv_quarantine"), lake.table("silver_yellow_quarantine"))
+    return union_services(lake.quarantine("hvfhv"), lake.quarantine("yellow"))
 
 
 def expectation_metrics(spark: SparkSession, landing: str) -> DataFrame:

@@ -66,7 +66,8 @@ def _layout_warehouse(spark: SparkSession) -> Warehouse:
 def write_partitioned(spark: SparkSession, landing: str, wh: Warehouse, period: str = DEFAULT_PERIOD) -> DataFrame:
     """Store one month of Silver partitioned by pickup date; returns the stored table."""
     month = explore.in_period(_silver(spark, landing), period)
-    return wh.replace(month, "trips_by_date", partition_by=("pickup_date",))
+    return wh.replace(month, "trips_by_date", partition_by=("pickup_date",),
+                      cluster_by=("pickup_date", "pu_zone_id", "pickup_ts", "_row_key"))
 
 
 def write_clustered(spark: SparkSession, landing: str, wh: Warehouse, period: str = DEFAULT_PERIOD) -> DataFrame:

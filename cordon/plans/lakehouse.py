@@ -2,7 +2,8 @@
 
 Stages (each stored table is a full recomputation that replaces the previous copy):
 
-1. Conform each feed, guard lineage, and split it into a clean and a quarantine table.
+1. Conform each feed, guard lineage, and split it into a clean and a quarantine table (one
+   pass over the raw feed, written as two status folders).
 2. De-duplicate the union of the clean tables into ``silver_trips`` (the one shuffle of all
    trips), stored clustered by pickup date and pickup zone.
 3. Shape the zone lookup into ``dim_zone`` and learn ``gold_crz_zones`` from Silver.
@@ -51,6 +52,21 @@ class Lakehouse:
     def silver(self) -> DataFrame:
         return self.table("silver_trips")
 
+    def clean(self, service: str) -> DataFrame:
+        """Rows of one feed that passed every drop rule, as conformed."""
+        return self._validated(service, "clean").drop("quarantine_reasons")
+
+    def quarantine(self, service: str) -> DataFrame:
+        """Rows of one feed that failed a drop rule, with the failed rule names."""
+        return self._validated(service, "quarantine")
+
+    def _validated(self, service: str, status: str) -> DataFrame:
+        folder = f"{validated_table(service)}/{STATUS}={status}"
+        if self.warehouse.exists(folder):
+            return self.warehouse.read(folder)
+        # No row of this status: an empty frame with the stored columns.
+        return self.warehouse.read(validated_table(service)).filter("false").drop(STATUS)
+
     def segments(self) -> DataFrame:
         """Silver trips of the study window with their zone segment (a view, not stored)."""
         return tag_segments(self.silver(), self.table("gold_crz_zones"), self.cfg)
@@ -64,14 +80,25 @@ def conformed_feeds(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAUL
     }
 
 
+STATUS = "_status"
+
+
+def validated_table(service: str) -> str:
+    return f"silver_{service}_validated"
+
+
 def build_silver(spark: SparkSession, landing: str, wh: Warehouse, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Clean and quarantine tables per feed, then the de-duplicated ``silver_trips``."""
-    clean = []
+    """Clean and quarantine tables per feed, then the de-duplicated ``silver_trips``.
+
+    Each raw feed is read once: every conformed row is written with its failed rule names into
+    one table partitioned by status, whose ``clean`` and ``quarantine`` folders are the two
+    tables (see :meth:`Lakehouse.clean` and :meth:`Lakehouse.quarantine`).
+    """
+    lake = Lakehouse(wh, cfg)
     for service, conformed in conformed_feeds(spark, landing, cfg).items():
-        guarded = quality.require_source_file(conformed)
-        wh.replace(quality.quarantine_trips(guarded, cfg), f"silver_{service}_quarantine")
-        clean.append(wh.replace(quality.clean_trips(guarded, cfg), f"silver_{service}_clean"))
-    return store_silver(wh, clean)
+        wh.replace(quality.validate_trips(quality.require_source_file(conformed), cfg), validated_table(service),
+                   partition_by=(STATUS,))
+    return store_silver(wh, [lake.clean(s) for s in ("hvfhv", "yellow")])
 
 
 def store_silver(wh: Warehouse, clean: list[DataFrame]) -> DataFrame:

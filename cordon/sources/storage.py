@@ -49,14 +49,15 @@ class Warehouse:
         """Overwrite ``name`` with ``df`` and return the stored table read back.
 
         ``cluster_by`` range-partitions and sorts rows so each file covers a narrow key range and
-        Parquet min/max statistics let readers skip files. ``partition_by`` writes one folder per
-        value so filters on those columns prune whole folders.
+        Parquet min/max statistics let readers skip files; trailing columns let the ranges split
+        even one very busy leading value. ``partition_by`` writes one folder per value so
+        filters on those columns prune whole folders. With ``partition_by`` alone nothing is
+        shuffled: each task writes its own rows into the folders they belong to, so one busy
+        value is written by many tasks rather than one.
         """
         out = df
         if cluster_by:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        elif partition_by:
-            out = out.repartition(*partition_by)
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -14,8 +14,8 @@ def test_clean_plus_quarantine_is_the_conformed_input(spark, sf001):
     lake = lakehouse.lakehouse_for(spark, sf001)
     feeds = lakehouse.conformed_feeds(spark, sf001)
     for service, conformed in feeds.items():
-        clean = lake.table(f"silver_{service}_clean")
-        quar = lake.table(f"silver_{service}_quarantine").drop("quarantine_reasons")
+        clean = lake.clean(service)
+        quar = lake.quarantine(service).drop("quarantine_reasons")
         both = clean.unionByName(quar)
         assert both.exceptAll(conformed).count() == 0 and conformed.exceptAll(both).count() == 0
 
@@ -23,11 +23,10 @@ def test_clean_plus_quarantine_is_the_conformed_input(spark, sf001):
 def test_silver_has_one_row_per_key_and_ignores_input_order(spark, sf001):
     lake = lakehouse.lakehouse_for(spark, sf001)
     silver = lake.silver()
-    clean = union_services(lake.table("silver_hvfhv_clean"), lake.table("silver_yellow_clean"))
+    clean = union_services(lake.clean("hvfhv"), lake.clean("yellow"))
     keys = clean.select(*TRIP_KEY).distinct().count()
     assert silver.count() == keys
-    shuffled = deduplicate(union_services(lake.table("silver_yellow_clean"),
-                                          lake.table("silver_hvfhv_clean")).repartition(11, "_row_key"))
+    shuffled = deduplicate(union_services(lake.clean("yellow"), lake.clean("hvfhv")).repartition(11, "_row_key"))
     assert shuffled.exceptAll(silver).count() == 0 and silver.exceptAll(shuffled).count() == 0
 
 
