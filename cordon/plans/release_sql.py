@@ -30,7 +30,7 @@ new AS (
   WHERE f.file_name NOT IN (SELECT landed_file FROM file_manifest)
 ),
 manifest AS (
-  SELECT dataset, landed_file, unpacked_file, period, expected_rows, CAST(registered_at AS TIMESTAMP) AS registered_at
+  SELECT dataset, landed_file, unpacked_file, period, expected_rows, timezone('UTC', registered_at) AS registered_at
   FROM file_manifest UNION ALL SELECT * FROM new
 ),
 pending AS (
@@ -99,12 +99,12 @@ SELECT CASE WHEN len(reasons) = 0 THEN 'pass' ELSE 'fail' END AS gate, {rnd("pct
 FROM g"""
 
 RELEASE_STATUS_SQL = """
-SELECT max(certified_at) AS last_certified_at, count(*) AS certified_releases,
+SELECT timezone('UTC', max(certified_at)) AS last_certified_at, count(*) AS certified_releases,
        arg_max(periods, (certified_at, periods)) AS last_periods
 FROM release_log"""
 
 FRESHNESS_SQL = f"""
 SELECT (SELECT count(*) FROM file_manifest) = 0
-    OR (SELECT max(registered_at) FROM file_manifest) > {_NOW} - INTERVAL 120 MINUTES
-    OR (SELECT coalesce(max(certified_at), TIMESTAMP '1970-01-01') FROM release_log)
-         >= (SELECT max(registered_at) FROM file_manifest) AS fresh"""
+    OR (SELECT timezone('UTC', max(registered_at)) FROM file_manifest) > {_NOW} - INTERVAL 120 MINUTES
+    OR (SELECT coalesce(timezone('UTC', max(certified_at)), TIMESTAMP '1970-01-01') FROM release_log)
+         >= (SELECT timezone('UTC', max(registered_at)) FROM file_manifest) AS fresh"""
