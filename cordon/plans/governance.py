@@ -64,15 +64,31 @@ def governed_rollup(spark: SparkSession, landing: str, user: str = DEFAULT_READE
 
 
 def column_tag_listing(spark: SparkSession, landing: str) -> DataFrame:
-    """The configured column tags of the marts, as stored in each mart's schema metadata."""
-    rows = []
+    """Every tagged mart column with its tag and how much data it governs.
+
+    One row per (table, column, tag): ``rows`` in the mart and ``non_null_values`` of the
+    column, counted from the stored marts with one aggregation per mart. Tags are read back
+    from each mart's schema metadata after tagging, so the listing shows what policies will
+    act on.
+    """
     lake = lakehouse_for(spark, landing)
+    parts = []
     for mart, tags in policies.MART_TAGS.items():
-        schema = policies.tag_columns(lake.table(mart), tags).schema
-        for field in schema.fields:
-            for name, value in field.metadata.get("tags", {}).items():
-                rows.append((mart, field.name, name, value))
-    return spark.createDataFrame(rows, "table_name string, column_name string, tag_name string, tag_value string")
+        tagged = policies.tag_columns(lake.table(mart), tags)
+        fields = [f for f in tagged.schema.fields if f.metadata.get("tags")]
+        counts = tagged.agg(F.count("*").alias("rows"), *[F.count(f.name).alias(f"n_{f.name}") for f in fields])
+        for f in fields:
+            for name, value in f.metadata["tags"].items():
+                parts.append(counts.select(
+                    F.lit(mart).alias("table_name"), F.lit(f.name).alias("column_name"),
+                    F.lit(name).alias("tag_name"), F.lit(value).alias("tag_value"),
+                    F.col("rows").cast("bigint").alias("rows"),
+                    F.col(f"n_{f.name}").cast("bigint").alias("non_null_values"),
+                ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _snapshot(spark: SparkSession, df: DataFrame) -> DataFrame:

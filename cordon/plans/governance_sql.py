@@ -3,7 +3,7 @@ default readers."""
 
 from __future__ import annotations
 
-from cordon.plans.analysis_sql import _DAILY, _ERA, _FEES, PLATFORM_DAILY_SQL
+from cordon.plans.analysis_sql import _DAILY, _ERA, _FEES, PLATFORM_DAILY_SQL, WAIT_TIMES_SQL
 from cordon.plans.governance import DEFAULT_READER, NEW_READER
 
 
@@ -53,3 +53,24 @@ SELECT user_email,
        CASE WHEN user_email = '{DEFAULT_READER}' THEN 'HV0003' ELSE scope_value END AS scope_value,
        CASE WHEN user_email = '{DEFAULT_READER}' THEN true ELSE can_see_sensitive END AS can_see_sensitive
 FROM entitlements"""
+
+
+def _tag_rows(with_sql: str, table: str, source: str, cols: list[tuple[str, str, str]]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{tag}' AS tag_name, '{value}' AS tag_value, "
+        f"count(*) AS rows, count({col}) AS non_null_values FROM {source}"
+        for col, tag, value in cols
+    ]
+    return f"({with_sql} " + " UNION ALL ".join(parts) + ")"
+
+
+_PARTNER = ("platform_code", "access_scope", "partner")
+_PAY = ("total_driver_pay", "sensitivity", "financial")
+_SHARE = ("avg_driver_share", "sensitivity", "financial")
+
+TAGGED_COLUMNS_SQL = " UNION ALL ".join([
+    _tag_rows(f"WITH {_DAILY}", "gold_daily_segment", "daily", [_PARTNER, _PAY]),
+    _tag_rows(f"WITH {_FEES}", "gold_fee_summary", "fees", [_PARTNER, _PAY, _SHARE]),
+    _tag_rows(f"WITH wt AS ({WAIT_TIMES_SQL})", "gold_wait_times", "wt", [_PARTNER]),
+    _tag_rows(f"WITH {_ERA}", "gold_wait_era", "era", [_PARTNER]),
+])
