@@ -17,7 +17,7 @@ from cordon.operators import answers, dashboards, marts, quality
 from cordon.operators.conform import conform_hvfhv as _conform_hvfhv
 from cordon.operators.conform import conform_yellow as _conform_yellow
 from cordon.operators.dedup import union_services
-from cordon.operators.weather import daily_weather, unpivot_observations
+from cordon.operators.weather import daily_weather, station_coverage, unpivot_observations
 from cordon.operators.zones import zone_dimension as _zone_dimension
 from cordon.plans.lakehouse import Lakehouse, build_silver, build_zones, conformed_feeds, lakehouse_for
 from cordon.sources import tables
@@ -136,6 +136,12 @@ def silver_weather_daily(spark: SparkSession, landing: str) -> DataFrame:
     return daily_weather(tables.read_table(spark, landing, tables.WEATHER_DOCS))
 
 
+def weather_station_coverage(spark: SparkSession, landing: str) -> DataFrame:
+    """Per weather station and month: trip days with a weather row, per element, and without one."""
+    lake = _lake(spark, landing)
+    return station_coverage(lake.table("silver_weather_daily"), lake.table("gold_daily_segment"))
+
+
 def unpivot_wide_weather(spark: SparkSession, landing: str) -> DataFrame:
     """Wide daily weather reshaped to the long observation shape."""
     session.prepare(spark)

@@ -103,3 +103,14 @@ def load_zone_reference(spark: SparkSession, landing: str, target: str, runs: in
         staging = f"{target}_staging/{uuid.uuid4().hex[:8]}"
         out.append((run, ingest.load_csv_once(spark, pattern, target, staging)))
     return spark.createDataFrame(out, "run int, rows_inserted bigint")
+
+
+def stream_rule_metrics(spark: SparkSession, landing: str) -> DataFrame:
+    """Rule pass/fail counts observed while both raw trip tables are validated as streams.
+
+    They are the same counts a batch pass computes over all conformed rows.
+    """
+    session.prepare(spark)
+    root = session.work_folder(spark, "stream", uuid.uuid4().hex[:8])
+    stream_silver_trips(spark, landing, root)
+    return Warehouse(spark, root).read("rule_metrics")
