@@ -19,7 +19,11 @@ def quarantine_trips(conformed: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     return conformed.filter(~passes_drop_rules(cfg)).withColumn("quarantine_reasons", failed_drop_rules(cfg))
 
 
-def validate_trips(conformed: DataFrame, cfg: StudyConfig = DEFAULT, status_col: str = "_status") -> DataFrame:
+# Column that splits validated rows into the clean and quarantine tables.
+STATUS = "_status"
+
+
+def validate_trips(conformed: DataFrame, cfg: StudyConfig = DEFAULT, status_col: str = STATUS) -> DataFrame:
     """Every row with its failed drop rules and a status, ``clean`` or ``quarantine``.
 
     Filtering on the status gives exactly :func:`clean_trips` (plus an empty reasons list) and
@@ -33,6 +37,16 @@ def validate_trips(conformed: DataFrame, cfg: StudyConfig = DEFAULT, status_col:
     )
 
 
+def clean_part(validated: DataFrame) -> DataFrame:
+    """The clean rows of a validated table, as conformed (partition pruning on the status)."""
+    return validated.filter(F.col(STATUS) == "clean").drop(STATUS, "quarantine_reasons")
+
+
+def quarantine_part(validated: DataFrame) -> DataFrame:
+    """The quarantined rows of a validated table, with the failed rule names."""
+    return validated.filter(F.col(STATUS) == "quarantine").drop(STATUS)
+
+
 def expectation_metrics(conformed: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Passed and failed row counts per service and rule, over every conformed row.
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from cordon import session
 from cordon.operators.conform import conform_hvfhv, conform_yellow
 from cordon.operators.dedup import union_services
+from cordon.plans.lakehouse import Lakehouse, validated_table
 from cordon.sources import tables
 from cordon.sources.storage import Warehouse
 from cordon.streaming import ingest
@@ -65,19 +66,21 @@ def stream_silver(spark: SparkSession, sources: dict[str, tuple[str, StructType]
     """Validate each feed's Bronze incrementally into clean and quarantine tables.
 
     ``sources`` maps ``hvfhv`` / ``yellow`` to (file pattern, schema) of its Bronze rows.
-    Rule counts of the run are appended to ``rule_metrics``. Returns both clean tables.
+    Each feed lands in one table partitioned by status (see :meth:`Lakehouse.clean` and
+    :meth:`Lakehouse.quarantine`). Rule counts of the run are appended to ``rule_metrics``.
+    Returns both clean tables.
     """
     conformers = {"hvfhv": conform_hvfhv, "yellow": conform_yellow}
     metrics = []
     for service, (pattern, schema) in sources.items():
         metrics += stream_feed(
-            spark, service, pattern, schema, conformers[service],
-            wh.path(f"silver_{service}_clean"), wh.path(f"silver_{service}_quarantine"),
-            wh.path("_checkpoints"),
+            spark, service, pattern, schema, conformers[service], wh.path(validated_table(service)),
+            wh.path(f"_checkpoints/{validated_table(service)}"),
         )
     if metrics:
         wh.append(spark.createDataFrame(metrics, METRICS_SCHEMA), "rule_metrics")
-    return union_services(*[wh.read(f"silver_{s}_clean") for s in sources])
+    lake = Lakehouse(wh)
+    return union_services(*[lake.clean(s) for s in sources])
 
 
 def stream_silver_trips(spark: SparkSession, landing: str, root: str | None = None) -> DataFrame:

@@ -54,18 +54,11 @@ class Lakehouse:
 
     def clean(self, service: str) -> DataFrame:
         """Rows of one feed that passed every drop rule, as conformed."""
-        return self._validated(service, "clean").drop("quarantine_reasons")
+        return quality.clean_part(self.table(validated_table(service)))
 
     def quarantine(self, service: str) -> DataFrame:
         """Rows of one feed that failed a drop rule, with the failed rule names."""
-        return self._validated(service, "quarantine")
-
-    def _validated(self, service: str, status: str) -> DataFrame:
-        folder = f"{validated_table(service)}/{STATUS}={status}"
-        if self.warehouse.exists(folder):
-            return self.warehouse.read(folder)
-        # No row of this status: an empty frame with the stored columns.
-        return self.warehouse.read(validated_table(service)).filter("false").drop(STATUS)
+        return quality.quarantine_part(self.table(validated_table(service)))
 
     def segments(self) -> DataFrame:
         """Silver trips of the study window with their zone segment (a view, not stored)."""
@@ -80,7 +73,7 @@ def conformed_feeds(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAUL
     }
 
 
-STATUS = "_status"
+STATUS = quality.STATUS
 
 
 def validated_table(service: str) -> str:

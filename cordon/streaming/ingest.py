@@ -41,8 +41,13 @@ def current_schema(spark: SparkSession, pattern: str, known: StructType | None =
     return StructType(list(fields.values()))
 
 
-def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str | None = None) -> list[dict]:
-    """Write a streaming frame to a Parquet table until no input is left; returns the run's progress."""
+def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str | None = None,
+                  partition_by: tuple[str, ...] = ()) -> list[dict]:
+    """Write a streaming frame to a Parquet table until no input is left; returns the run's progress.
+
+    The file sink commits each batch in its own log; readers of ``target`` see only committed
+    files, so a failed batch leaves nothing behind.
+    """
     writer = (
         df.writeStream.format("parquet")
         .option("path", target)
@@ -50,6 +55,8 @@ def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str |
         .outputMode("append")
         .trigger(availableNow=True)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     q = writer.start()

@@ -1,9 +1,9 @@
 """Streaming validation: Bronze trips to clean and quarantine tables, per feed.
 
 The row logic is the batch logic (conform, lineage guard, drop rules), applied to a streaming
-read of each Bronze table. Clean and quarantine rows go to two native Parquet sinks with their
-own checkpoints, so each input row lands in exactly one of them exactly once, and a restart
-repeats nothing. Rule pass/fail counts are observed on the stream and appended to a metrics
+read of each Bronze table. Clean and quarantine rows go to one native Parquet sink partitioned
+by status, with one checkpoint, so each input row is read once and lands in exactly one part
+exactly once, both parts commit together, and a restart repeats nothing. Rule pass/fail counts are observed on the stream and appended to a metrics
 table after each run. A row without file lineage fails the batch before anything is committed.
 
 There is no watermark and no streaming state: de-duplication needs all history and runs in
@@ -36,17 +36,21 @@ def stream_feed(
     source: str,
     schema: StructType,
     conform: Callable[[DataFrame], DataFrame],
-    clean_path: str,
-    quarantine_path: str,
-    checkpoint_root: str,
+    target: str,
+    checkpoint: str,
     cfg: StudyConfig = DEFAULT,
 ) -> list[tuple]:
-    """Validate one feed incrementally; returns metric rows (service, rule, action, passed, failed)."""
+    """Validate one feed incrementally into ``target``; returns metric rows
+    (service, rule, action, passed, failed).
+
+    Every new Bronze row is read once and written with its failed rule names into a table
+    partitioned by status: its ``clean`` and ``quarantine`` parts commit in the same batch.
+    """
     bronze = spark.readStream.schema(schema).parquet(source)
     conformed = quality.require_source_file(conform(bronze))
     observed = observe_rules(conformed, f"rules_{service}", cfg)
-    progress = run_available(quality.clean_trips(observed, cfg), clean_path, f"{checkpoint_root}/{service}_clean")
-    run_available(quality.quarantine_trips(conformed, cfg), quarantine_path, f"{checkpoint_root}/{service}_quarantine")
+    progress = run_available(quality.validate_trips(observed, cfg), target, checkpoint,
+                             partition_by=(quality.STATUS,))
     totals = {"rows": 0, **{r.name: 0 for r in ALL_RULES}}
     for batch in progress:
         seen = (batch.get("observedMetrics") or {}).get(f"rules_{service}")

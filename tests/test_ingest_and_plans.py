@@ -93,8 +93,9 @@ def test_streamed_silver_equals_batch_and_reruns_add_nothing(spark, data_dir):
     feeds = lakehouse.conformed_feeds(spark, root)
     batch_clean = quality.clean_trips(feeds["hvfhv"]).unionByName(quality.clean_trips(feeds["yellow"]))
     assert first.exceptAll(batch_clean).count() == 0 and batch_clean.exceptAll(first).count() == 0
-    wh = Warehouse(spark, out_root)
-    quarantined = wh.read("silver_hvfhv_quarantine").count() + wh.read("silver_yellow_quarantine").count()
+    stored = lakehouse.Lakehouse(Warehouse(spark, out_root))
+    quarantined = stored.quarantine("hvfhv").count() + stored.quarantine("yellow").count()
+    wh = stored.warehouse
     assert n + quarantined == feeds["hvfhv"].count() + feeds["yellow"].count()
     metrics = {(r.service, r.rule): r.failed for r in wh.read("rule_metrics").collect()}
     assert metrics[("hvfhv", "has_source_file")] == 0
@@ -147,11 +148,10 @@ def test_streaming_batch_without_lineage_commits_nothing(spark):
     from cordon.streaming.silver_stream import stream_feed
 
     try:
-        stream_feed(spark, "hvfhv", f"{source}/bronze", schema, conform_hvfhv, f"{out}/clean", f"{out}/quar",
-                    f"{out}/_cp")
+        stream_feed(spark, "hvfhv", f"{source}/bronze", schema, conform_hvfhv, f"{out}/validated", f"{out}/_cp")
     except Exception as err:
         assert "has_source_file" in str(err)
     else:
         raise AssertionError("a row without lineage must fail the stream")
-    clean_schema = conform_hvfhv(spark.createDataFrame(rows, HV_SCHEMA)).schema
-    assert spark.read.schema(clean_schema).parquet(f"{out}/clean").count() == 0
+    stored_schema = quality.validate_trips(conform_hvfhv(spark.createDataFrame(rows, HV_SCHEMA))).schema
+    assert spark.read.schema(stored_schema).parquet(f"{out}/validated").count() == 0
