@@ -7,8 +7,6 @@ instant in ``ingest_ts``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 FHVHV = "fhvhv_trips"
@@ -48,13 +46,10 @@ def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_pattern(root: str, name: str) -> str:
-    """A file-stream source pattern matching exactly the table's file(s).
+    """A file-stream source pattern matching exactly the table's file or folder of part files.
 
-    File streams need a folder or a glob; a character class turns the single-file table into a
-    glob without matching any other name.
+    File streams need a folder or a glob; a character class turns the table path into a glob
+    that matches no other name, and works the same on any file system.
     """
-    path = table_path(root, name)
-    if os.path.isdir(path):
-        return path
-    head, tail = path.rsplit(".", 1)
+    head, tail = table_path(root, name).rsplit(".", 1)
     return f"{head}[.]{tail}"
