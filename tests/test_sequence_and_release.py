@@ -154,3 +154,30 @@ def test_quantiles_within_rank_bound(spark, data_dir):
             lo = raw.filter(F.col(col) < v).count() + 1
             hi = raw.filter(F.col(col) <= v).count()
             assert lo - tol <= target <= hi + tol, (col, p, v, lo, hi, target)
+
+
+def test_forced_gate_failure_records_incident_then_raises(spark, data_dir):
+    import dataclasses
+    import tempfile
+
+    from cordon.config import DEFAULT
+    from cordon.plans import release as R
+
+    root = os.path.join(data_dir, "sf0.001")
+    store = tempfile.mkdtemp(prefix="run-ops-", dir="/tmp")
+    strict = dataclasses.replace(DEFAULT, gate_max_quarantine_pct=-1.0)
+    try:
+        R.build_run(spark, root, run_id="forced", store_root=store, cfg=strict)
+    except R.IncidentRaised as err:
+        assert "quality gate failed (quarantine" in str(err)
+    else:
+        raise AssertionError("a gate limit of -1 must fail the run")
+    ops_tables = R.OpsTables(spark, root, store)
+    incidents = ops_tables.read("incidents").collect()
+    assert [r.run_id for r in incidents] == ["forced"]
+    assert "quarantine" in incidents[0].reason and "> -1.0%" in incidents[0].reason
+    released = ops_tables.read("release").filter(F.col("run_id") == "forced").count()
+    assert released == 0
+    # A second run finds no new file and does nothing.
+    again = R.build_run(spark, root, run_id="again", store_root=store, cfg=strict).collect()[0]
+    assert again.gate == "skipped" and again.new_files == 0
