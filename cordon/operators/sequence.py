@@ -12,8 +12,8 @@ partition. Here the work is split by key range instead:
    number of its rows in earlier partitions.
 4. Joining that small table back gives ``seq = position - first + 1 + rows before``.
 
-The numbered rows are checkpointed to the shared checkpoint folder, so the positions are
-computed once and a lost executor cannot renumber them.
+The numbered rows and the offsets are checkpointed to the shared checkpoint folder, so the
+positions are computed once and a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ def sequence_within(
     offsets = stats.select(
         "_part", *[f"_g_{g}" for g in group], "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-    )
+    ).checkpoint(eager=True)
+    # At most (partitions + groups) rows: checked before it is broadcast, computed once.
     offsets = small_side(offsets, max_broadcast_rows)
     cond = part == offsets["_part"]
     for g in group:
