@@ -27,14 +27,19 @@ def add_lineage(df: DataFrame) -> DataFrame:
     return df.withColumn("_source_file", F.col("_metadata.file_name")).withColumn("_ingest_ts", F.current_timestamp())
 
 
-def current_schema(spark: SparkSession, pattern: str, known: StructType | None = None) -> StructType:
+def current_schema(spark: SparkSession, pattern: str, known: StructType | None = None) -> StructType | None:
     """The union schema of the landed files, widened over ``known``.
 
     A column first seen in a later file is added; columns only in ``known`` are kept, so rows
     of earlier files read NULL for new columns and nothing disappears. Only file footers are
     read.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(pattern).schema
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(pattern).schema
+    except AnalysisException as err:  # nothing landed yet
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return known
+        raise
     fields = {f.name: f for f in (known.fields if known else [])}
     for f in found.fields:
         fields.setdefault(f.name, f)
@@ -67,13 +72,16 @@ def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str |
 
 
 def ingest_parquet(spark: SparkSession, pattern: str, target: str, checkpoint: str,
-                   known: StructType | None = None) -> StructType:
+                   known: StructType | None = None) -> StructType | None:
     """Append every new Parquet file matching ``pattern`` to ``target``, unchanged, with lineage.
 
     The schema is declared up front: the union of the files' schemas (see
-    :func:`current_schema`). Returns the schema used, to pass as ``known`` next time.
+    :func:`current_schema`). Returns the schema used, to pass as ``known`` next time (None while
+    no file has landed).
     """
     schema = current_schema(spark, pattern, known)
+    if schema is None:  # no file has landed yet: nothing to do
+        return None
     stream = spark.readStream.schema(schema).parquet(pattern)
     run_available(add_lineage(stream), target, checkpoint)
     return schema

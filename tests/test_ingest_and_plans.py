@@ -155,3 +155,20 @@ def test_streaming_batch_without_lineage_commits_nothing(spark):
         raise AssertionError("a row without lineage must fail the stream")
     stored_schema = quality.validate_trips(conform_hvfhv(spark.createDataFrame(rows, HV_SCHEMA))).schema
     assert spark.read.schema(stored_schema).parquet(f"{out}/validated").count() == 0
+
+
+def test_landing_ingest_handles_feeds_without_files_yet(spark):
+    landing, bronze_root = _tmp(), _tmp()
+    os.makedirs(f"{landing}/weather")
+    with open(f"{landing}/weather/doc.json", "w", encoding="utf-8") as fh:
+        fh.write('{"station":"GHCND:S1","start":"a","end":"b","fetched_at":"t1","results":[]}')
+    rows = spark.createDataFrame([hv_row(), hv_row(trip_miles=3.0)], HV_SCHEMA).drop("source_file")
+    rows.coalesce(1).write.parquet(f"{landing}/tmp_rides")
+    part = [p for p in os.listdir(f"{landing}/tmp_rides") if p.endswith(".parquet")][0]
+    os.makedirs(f"{landing}/trips")
+    os.rename(f"{landing}/tmp_rides/{part}", f"{landing}/trips/fhvhv_tripdata_2025-01.parquet")
+    bronze = ingestion.ingest_landing(spark, landing, bronze_root)
+    trips = bronze.read("bronze_hvfhv_trips")
+    assert trips.count() == 2 and {r._source_file for r in trips.collect()} == {"fhvhv_tripdata_2025-01.parquet"}
+    assert not bronze.wh.exists("bronze_yellow_trips")
+    assert bronze.read("bronze_weather").count() == 1
