@@ -40,7 +40,7 @@ def toll_gap_end_to_end(spark: SparkSession, landing: str) -> DataFrame:
     build_zones(spark, landing, wh, silver)
     lake = Lakehouse(wh)
     daily = wh.replace(marts.daily_segment(marts.segment_grain(lake.segments())), "gold_daily_segment",
-                       cluster_by=("service_date",))
+                       sort_by=("service_date",))
     return answers.segment_gap(daily)
 
 

@@ -36,7 +36,9 @@ from cordon.sources.storage import Warehouse
 # Stored layout of Silver: files cover narrow ranges of pickup date, then pickup zone. The
 # trailing columns let the range partitioner split even a single very busy zone-day.
 SILVER_CLUSTER = ("pickup_date", "pu_zone_id", "pickup_ts", "_row_key")
-MART_CLUSTER = ("service_date",)
+# Marts are bounded by the calendar and a few dimensions, whatever the trip volume, so their
+# rows are only sorted by date inside the few files the aggregation already produces.
+MART_SORT = ("service_date",)
 
 
 @dataclass
@@ -130,14 +132,14 @@ def build_weather(spark: SparkSession, landing: str, wh: Warehouse) -> DataFrame
 def build_marts(lake: Lakehouse, weather: DataFrame | None = None) -> None:
     """Every trip mart from the segment view; the weather mart when weather is given."""
     wh, seg = lake.warehouse, lake.segments()
-    grain = wh.replace(marts.segment_grain(seg), "gold_segment_grain", cluster_by=("pickup_date",))
-    wh.replace(marts.daily_segment(grain), "gold_daily_segment", cluster_by=MART_CLUSTER)
-    wh.replace(marts.platform_daily(grain), "gold_platform_daily", cluster_by=MART_CLUSTER)
+    grain = wh.replace(marts.segment_grain(seg), "gold_segment_grain", sort_by=("pickup_date",))
+    wh.replace(marts.daily_segment(grain), "gold_daily_segment", sort_by=MART_SORT)
+    wh.replace(marts.platform_daily(grain), "gold_platform_daily", sort_by=MART_SORT)
     wh.replace(marts.fee_summary(grain), "gold_fee_summary")
-    wh.replace(marts.wait_times(seg), "gold_wait_times", cluster_by=MART_CLUSTER)
+    wh.replace(marts.wait_times(seg), "gold_wait_times", sort_by=MART_SORT)
     wh.replace(marts.wait_era(seg), "gold_wait_era")
     if weather is not None:
-        wh.replace(marts.weather_demand(grain, weather, lake.cfg), "gold_weather_demand", cluster_by=MART_CLUSTER)
+        wh.replace(marts.weather_demand(grain, weather, lake.cfg), "gold_weather_demand", sort_by=MART_SORT)
 
 
 def refresh(spark: SparkSession, landing: str, root: str, cfg: StudyConfig = DEFAULT,

@@ -45,6 +45,7 @@ class Warehouse:
         name: str,
         partition_by: Sequence[str] = (),
         cluster_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ) -> DataFrame:
         """Overwrite ``name`` with ``df`` and return the stored table read back.
 
@@ -53,11 +54,15 @@ class Warehouse:
         even one very busy leading value. ``partition_by`` writes one folder per value so
         filters on those columns prune whole folders. With ``partition_by`` alone nothing is
         shuffled: each task writes its own rows into the folders they belong to, so one busy
-        value is written by many tasks rather than one.
+        value is written by many tasks rather than one. ``sort_by`` only sorts rows within the
+        partitions the plan already has (no shuffle): enough for small aggregates, whose few
+        output partitions adaptive execution has already coalesced.
         """
         out = df
         if cluster_by:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        elif sort_by:
+            out = out.sortWithinPartitions(*sort_by)
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
