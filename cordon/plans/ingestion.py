@@ -56,8 +56,8 @@ def ingest_landing(spark: SparkSession, landing: str, root: str) -> Bronze:
     """Land every new trip and weather file of a landing folder into Bronze (both feeds)."""
     session.prepare(spark)
     bronze = Bronze(spark, root)
-    bronze.ingest_trips(landing, HVFHV_FILES, "bronze_hvfhv_trips")
-    bronze.ingest_trips(landing, YELLOW_FILES, "bronze_yellow_trips")
+    bronze.ingest_trips(landing, HVFHV_FILES, "bronze_hvfhv_trips", tables.HVFHV_FILE_SCHEMA)
+    bronze.ingest_trips(landing, YELLOW_FILES, "bronze_yellow_trips", tables.YELLOW_FILE_SCHEMA)
     bronze.ingest_weather(landing)
     return bronze
 

@@ -85,7 +85,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)
     except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        # A missing folder, or one without data files yet (such as a stream sink that has
+        # committed nothing), holds no table.
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "_LEGACY_ERROR_TEMP_1134"):
             return False
         raise
     return True

@@ -8,6 +8,9 @@ instant in ``ingest_ts``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 FHVHV = "fhvhv_trips"
 YELLOW = "yellow_trips"
@@ -21,6 +24,30 @@ RELEASE_LOG = "release_log"
 ENTITLEMENTS = "entitlements"
 
 
+# Declared column types of delivered trip files (the widest type each column arrives in), so
+# files that disagree, such as an int and a bigint duration, are still read into one type.
+_TYPES = {"string": StringType(), "ntz": TimestampNTZType(), "int": IntegerType(), "bigint": LongType(),
+          "double": DoubleType()}
+
+
+def _declared(*columns: tuple[str, str]) -> StructType:
+    return StructType([StructField(name, _TYPES[kind]) for name, kind in columns])
+
+
+HVFHV_FILE_SCHEMA = _declared(
+    ("hvfhs_license_num", "string"), ("dispatching_base_num", "string"), ("request_datetime", "ntz"),
+    ("on_scene_datetime", "ntz"), ("pickup_datetime", "ntz"), ("dropoff_datetime", "ntz"),
+    ("PULocationID", "int"), ("DOLocationID", "int"), ("trip_miles", "double"), ("trip_time", "bigint"),
+    ("base_passenger_fare", "double"), ("tips", "double"), ("driver_pay", "double"),
+    ("cbd_congestion_fee", "double"),
+)
+YELLOW_FILE_SCHEMA = _declared(
+    ("VendorID", "int"), ("tpep_pickup_datetime", "ntz"), ("tpep_dropoff_datetime", "ntz"),
+    ("passenger_count", "bigint"), ("trip_distance", "double"), ("PULocationID", "int"), ("DOLocationID", "int"),
+    ("fare_amount", "double"), ("tip_amount", "double"), ("cbd_congestion_fee", "double"),
+)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

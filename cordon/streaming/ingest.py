@@ -28,18 +28,24 @@ def add_lineage(df: DataFrame) -> DataFrame:
 
 
 def current_schema(spark: SparkSession, pattern: str, known: StructType | None = None) -> StructType | None:
-    """The union schema of the landed files, widened over ``known``.
+    """The union schema of the landed files, widened over ``known``; None when none has landed.
 
     A column first seen in a later file is added; columns only in ``known`` are kept, so rows
-    of earlier files read NULL for new columns and nothing disappears. Only file footers are
-    read.
+    of earlier files read NULL for new columns and nothing disappears. Known columns keep their
+    declared (widest) type. Only file footers are read. When files disagree on a column's type
+    (an int in one, a bigint in another) their footers cannot be merged; the declared schema is
+    then used as it is, and reads every file.
     """
     try:
         found = spark.read.option("mergeSchema", "true").parquet(pattern).schema
     except AnalysisException as err:  # nothing landed yet
         if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return known
+            return None
         raise
+    except Exception:  # footers with conflicting types
+        if known is None:
+            raise
+        return known
     fields = {f.name: f for f in (known.fields if known else [])}
     for f in found.fields:
         fields.setdefault(f.name, f)
@@ -76,12 +82,12 @@ def ingest_parquet(spark: SparkSession, pattern: str, target: str, checkpoint: s
     """Append every new Parquet file matching ``pattern`` to ``target``, unchanged, with lineage.
 
     The schema is declared up front: the union of the files' schemas (see
-    :func:`current_schema`). Returns the schema used, to pass as ``known`` next time (None while
-    no file has landed).
+    :func:`current_schema`). Returns the schema used, to pass as ``known`` next time. While no
+    file has landed nothing runs and ``known`` is returned.
     """
     schema = current_schema(spark, pattern, known)
     if schema is None:  # no file has landed yet: nothing to do
-        return None
+        return known
     stream = spark.readStream.schema(schema).parquet(pattern)
     run_available(add_lineage(stream), target, checkpoint)
     return schema

@@ -172,3 +172,18 @@ def test_landing_ingest_handles_feeds_without_files_yet(spark):
     assert trips.count() == 2 and {r._source_file for r in trips.collect()} == {"fhvhv_tripdata_2025-01.parquet"}
     assert not bronze.wh.exists("bronze_yellow_trips")
     assert bronze.read("bronze_weather").count() == 1
+
+
+def test_files_disagreeing_on_a_type_are_read_into_the_declared_type(spark):
+    from cordon.sources import tables
+
+    landing, bronze = _tmp(), _tmp()
+    narrow = spark.createDataFrame([hv_row(trip_time=600)], HV_SCHEMA).drop("source_file").withColumn(
+        "trip_time", F.col("trip_time").cast("int"))
+    narrow.coalesce(1).write.parquet(f"{landing}/trips/a")
+    wide = spark.createDataFrame([hv_row(trip_time=2 ** 40)], HV_SCHEMA).drop("source_file")
+    wide.coalesce(1).write.parquet(f"{landing}/trips/b")
+    pattern = f"{landing}/trips/*/*.parquet"
+    ingest.ingest_parquet(spark, pattern, f"{bronze}/t", f"{bronze}/_cp", tables.HVFHV_FILE_SCHEMA)
+    got = sorted(r.trip_time for r in spark.read.parquet(f"{bronze}/t").collect())
+    assert got == [600, 2 ** 40]
