@@ -66,3 +66,11 @@ def test_rule_metrics_add_up_per_service(spark, sf001):
     sizes = {s: f.count() for s, f in feeds.items()}
     for r in m.collect():
         assert r.passed + r.failed == sizes[r.service]
+
+
+def test_both_layouts_answer_the_selective_scan_alike(spark, sf001):
+    from cordon.plans import exploration
+
+    clustered = exploration.selective_zone_week_scan(spark, sf001, layout="clustered").collect()
+    partitioned = exploration.selective_zone_week_scan(spark, sf001, layout="partitioned").collect()
+    assert clustered == partitioned and clustered[0].trips > 0
