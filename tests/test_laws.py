@@ -73,4 +73,6 @@ def test_both_layouts_answer_the_selective_scan_alike(spark, sf001):
 
     clustered = exploration.selective_zone_week_scan(spark, sf001, layout="clustered").collect()
     partitioned = exploration.selective_zone_week_scan(spark, sf001, layout="partitioned").collect()
-    assert clustered == partitioned and clustered[0].trips > 0
+    # Means of doubles depend on summation order; they agree to the last few bits.
+    assert clustered[0].trips == partitioned[0].trips > 0
+    assert abs(clustered[0].avg_miles - partitioned[0].avg_miles) <= 1e-12 * abs(clustered[0].avg_miles)
