@@ -68,7 +68,7 @@ def quarantine_trips(spark: SparkSession, landing: str) -> DataFrame:
 def expectation_metrics(spark: SparkSession, landing: str) -> DataFrame:
     """Passed and failed counts per service and rule over every conformed row."""
     session.prepare(spark)
-    feeds = conformed_feeds(spark, landing)
+    feeds = conformed_feeds(spark, landing, spread=False)
     return quality.expectation_metrics(union_services(*feeds.values()))
 
 

@@ -67,11 +67,18 @@ class Lakehouse:
         return tag_segments(self.silver(), self.table("gold_crz_zones"), self.cfg)
 
 
-def conformed_feeds(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAULT) -> dict[str, DataFrame]:
-    """Both raw trip tables conformed to the canonical shape, keyed by service."""
+def conformed_feeds(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAULT,
+                    spread: bool = True) -> dict[str, DataFrame]:
+    """Both raw trip tables conformed to the canonical shape, keyed by service.
+
+    ``spread`` spreads an input that arrives in fewer splits than cores (see
+    :func:`cordon.sources.tables.read_spread`); jobs that only aggregate skip it, since partial
+    aggregation inside the scan task is cheaper than moving every row first.
+    """
+    read = tables.read_spread if spread else tables.read_table
     return {
-        "hvfhv": conform_hvfhv(tables.read_spread(spark, landing, tables.FHVHV), cfg),
-        "yellow": conform_yellow(tables.read_spread(spark, landing, tables.YELLOW), cfg),
+        "hvfhv": conform_hvfhv(read(spark, landing, tables.FHVHV), cfg),
+        "yellow": conform_yellow(read(spark, landing, tables.YELLOW), cfg),
     }
 
 
