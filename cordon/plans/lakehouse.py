@@ -4,8 +4,9 @@ Stages (each stored table is a full recomputation that replaces the previous cop
 
 1. Conform each feed, guard lineage, and split it into a clean and a quarantine table (one
    pass over the raw feed, written as two status folders).
-2. De-duplicate the union of the clean tables into ``silver_trips`` (the one shuffle of all
-   trips), stored clustered by pickup date and pickup zone.
+2. De-duplicate the union of the clean tables into ``silver_trips``: a hash shuffle on the trip
+   key after copies are combined inside each task, then a range shuffle of the surviving
+   trips that stores them clustered by pickup date and pickup zone for readers.
 3. Shape the zone lookup into ``dim_zone`` and learn ``gold_crz_zones`` from Silver.
 4. Tag Silver trips of the study window with their zone segment (not stored), store one
    pre-aggregate at the finest mart grain, roll the additive marts up from it, and build the
