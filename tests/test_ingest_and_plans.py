@@ -187,3 +187,22 @@ def test_files_disagreeing_on_a_type_are_read_into_the_declared_type(spark):
     ingest.ingest_parquet(spark, pattern, f"{bronze}/t", f"{bronze}/_cp", tables.HVFHV_FILE_SCHEMA)
     got = sorted(r.trip_time for r in spark.read.parquet(f"{bronze}/t").collect())
     assert got == [600, 2 ** 40]
+
+
+def test_ingest_does_not_depend_on_file_arrival_order(spark):
+    one_go, one_by_one = _tmp(), _tmp()
+    files = {"a": [hv_row(trip_miles=1.0), hv_row(trip_miles=1.0)], "b": [hv_row(trip_miles=2.0)],
+             "c": [hv_row(trip_miles=3.0, tips=None)]}
+    for name, rows in files.items():
+        spark.createDataFrame(rows, HV_SCHEMA).drop("source_file").coalesce(1).write.parquet(
+            f"{one_go}/trips/{name}")
+    all_at_once = _tmp()
+    ingest.ingest_parquet(spark, f"{one_go}/trips/*/*.parquet", f"{all_at_once}/t", f"{all_at_once}/_cp")
+    stepwise = _tmp()
+    for name in ("c", "a", "b"):
+        spark.read.parquet(f"{one_go}/trips/{name}").coalesce(1).write.parquet(f"{one_by_one}/trips/{name}")
+        ingest.ingest_parquet(spark, f"{one_by_one}/trips/*/*.parquet", f"{stepwise}/t", f"{stepwise}/_cp")
+    cols = [c for c in spark.read.parquet(f"{all_at_once}/t").columns if c not in ("_source_file", "_ingest_ts")]
+    x = spark.read.parquet(f"{all_at_once}/t").select(*cols)
+    y = spark.read.parquet(f"{stepwise}/t").select(*cols)
+    assert x.count() == 4 and x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
