@@ -181,3 +181,23 @@ def test_forced_gate_failure_records_incident_then_raises(spark, data_dir):
     # A second run finds no new file and does nothing.
     again = R.build_run(spark, root, run_id="again", store_root=store, cfg=strict).collect()[0]
     assert again.gate == "skipped" and again.new_files == 0
+
+
+def test_one_trip_in_two_files_is_one_silver_trip_and_both_files_reconcile(spark):
+    from cordon.operators.conform import conform_hvfhv
+    from cordon.operators.dedup import deduplicate
+    from tests.test_boundaries import HV_SCHEMA, hv_row
+
+    raw = spark.createDataFrame([hv_row(source_file="fhvhv_tripdata_2025-01.parquet"),
+                                 hv_row(source_file="fhvhv_tripdata_2025-02.parquet")], HV_SCHEMA)
+    clean = conform_hvfhv(raw)
+    assert deduplicate(clean).count() == 1
+    now = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    manifest = spark.createDataFrame(
+        [("fhvhv", "fhvhv_tripdata_2025-01.parquet", None, "2025-01", 1, now),
+         ("fhvhv", "fhvhv_tripdata_2025-02.parquet", None, "2025-02", 1, now)], ops.MANIFEST_SCHEMA)
+    periods = spark.createDataFrame([("2025-01",), ("2025-02",)], "period string")
+    quarantine = clean.filter("false")
+    rows = ops.reconcile(manifest, periods, {"fhvhv": raw}, {"fhvhv": clean}, {"fhvhv": quarantine}, "r", now)
+    got = {(r.period, r.bronze_rows, r.silver_rows, r.status) for r in rows.collect()}
+    assert got == {("2025-01", 1, 1, "OK"), ("2025-02", 1, 1, "OK")}
