@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,9 +100,11 @@ def build_silver(spark: SparkSession, landing: str, wh: Warehouse, cfg: StudyCon
     tables (see :meth:`Lakehouse.clean` and :meth:`Lakehouse.quarantine`).
     """
     lake = Lakehouse(wh, cfg)
-    for service, conformed in conformed_feeds(spark, landing, cfg).items():
-        wh.replace(quality.validate_trips(quality.require_source_file(conformed), cfg), validated_table(service),
-                   partition_by=(STATUS,))
+    run_together([
+        (lambda svc=service, df=conformed: wh.replace(
+            quality.validate_trips(quality.require_source_file(df), cfg), validated_table(svc), partition_by=(STATUS,)))
+        for service, conformed in conformed_feeds(spark, landing, cfg).items()
+    ])
     return store_silver(wh, [lake.clean(s) for s in ("hvfhv", "yellow")])
 
 
@@ -137,17 +141,39 @@ def build_weather(spark: SparkSession, landing: str, wh: Warehouse) -> DataFrame
     return wh.replace(daily_weather(tables.read_table(spark, landing, tables.WEATHER_DOCS)), "silver_weather_daily")
 
 
+def run_together(jobs: list[Callable[[], object]], max_parallel: int = 4) -> list[object]:
+    """Run independent Spark jobs from a few driver threads and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so short jobs (small
+    marts, two feeds) keep all executors busy instead of waiting for each other. The first
+    failure is raised after every job has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(jobs)))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 def build_marts(lake: Lakehouse, weather: DataFrame | None = None) -> None:
-    """Every trip mart from the segment view; the weather mart when weather is given."""
-    wh, seg = lake.warehouse, lake.segments()
-    grain = wh.replace(marts.segment_grain(seg), "gold_segment_grain", sort_by=("pickup_date",))
-    wh.replace(marts.daily_segment(grain), "gold_daily_segment", sort_by=MART_SORT)
-    wh.replace(marts.platform_daily(grain), "gold_platform_daily", sort_by=MART_SORT)
-    wh.replace(marts.fee_summary(grain), "gold_fee_summary")
-    wh.replace(marts.wait_times(seg), "gold_wait_times", sort_by=MART_SORT)
-    wh.replace(marts.wait_era(seg), "gold_wait_era")
+    """Every trip mart from the segment view; the weather mart when weather is given.
+
+    The pre-aggregate and the two percentile marts read trips and run side by side; the
+    additive marts then roll up the stored pre-aggregate, also side by side.
+    """
+    wh, seg, cfg = lake.warehouse, lake.segments(), lake.cfg
+    grain, _, _ = run_together([
+        lambda: wh.replace(marts.segment_grain(seg), "gold_segment_grain", sort_by=("pickup_date",)),
+        lambda: wh.replace(marts.wait_times(seg), "gold_wait_times", sort_by=MART_SORT),
+        lambda: wh.replace(marts.wait_era(seg), "gold_wait_era"),
+    ])
+    rollups = [
+        lambda: wh.replace(marts.daily_segment(grain), "gold_daily_segment", sort_by=MART_SORT),
+        lambda: wh.replace(marts.platform_daily(grain), "gold_platform_daily", sort_by=MART_SORT),
+        lambda: wh.replace(marts.fee_summary(grain), "gold_fee_summary"),
+    ]
     if weather is not None:
-        wh.replace(marts.weather_demand(grain, weather, lake.cfg), "gold_weather_demand", sort_by=MART_SORT)
+        rollups.append(lambda: wh.replace(marts.weather_demand(grain, weather, cfg), "gold_weather_demand",
+                                          sort_by=MART_SORT))
+    run_together(rollups)
 
 
 def refresh(spark: SparkSession, landing: str, root: str, cfg: StudyConfig = DEFAULT,
@@ -157,8 +183,10 @@ def refresh(spark: SparkSession, landing: str, root: str, cfg: StudyConfig = DEF
     wh = Warehouse(spark, root)
     lake = Lakehouse(wh, cfg)
     silver = build_silver(spark, landing, wh, cfg)
-    build_zones(spark, landing, wh, silver, cfg)
-    weather = build_weather(spark, landing, wh) if with_weather else None
+    _, weather = run_together([
+        lambda: build_zones(spark, landing, wh, silver, cfg),
+        lambda: build_weather(spark, landing, wh) if with_weather else None,
+    ])
     build_marts(lake, weather)
     wh.spark.createDataFrame([("done",)], "status string").write.mode("overwrite").parquet(wh.path("_refreshed"))
     return lake
