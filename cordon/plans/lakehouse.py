@@ -122,9 +122,15 @@ def rebuild_from_clean(wh: Warehouse, clean: list[DataFrame], zones_raw: DataFra
     when the zone list changes.
     """
     silver = store_silver(wh, clean)
-    dim = wh.replace(zone_dimension(zones_raw), "dim_zone")
-    wh.replace(infer_toll_zones(silver, dim, cfg), "gold_crz_zones")
-    weather = wh.replace(daily_weather(weather_docs), "silver_weather_daily") if weather_docs is not None else None
+
+    def zones() -> DataFrame:
+        dim = wh.replace(zone_dimension(zones_raw), "dim_zone")
+        return wh.replace(infer_toll_zones(silver, dim, cfg), "gold_crz_zones")
+
+    _, weather = run_together([
+        zones,
+        lambda: wh.replace(daily_weather(weather_docs), "silver_weather_daily") if weather_docs is not None else None,
+    ])
     lake = Lakehouse(wh, cfg)
     build_marts(lake, weather)
     return lake
