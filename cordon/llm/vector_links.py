@@ -20,6 +20,7 @@ from cordon.llm.graph import connected_components, forest
 
 BLOCK_ROWS = 4096  # vectors of one side of a tile
 BASIS_ROWS = 10_000  # vectors that the component order is fitted on; it changes speed, never results
+MOST_TASKS = 50_000  # of the tile stage; beyond it a task takes several tiles
 _SLACK = 1e-4  # above the rounding error of the single-precision steps
 _STRIP = 1024
 
@@ -116,7 +117,10 @@ def tile_links(units: DataFrame, least: float) -> DataFrame:
         has = np.nonzero(count)[0]
         return pa.table({"vec_id": ids[has], "n": count[has], "root": ids[order[label[place[has]]]]})
 
-    return tiles.groupBy("dims", "i", "j").applyInArrow(compare, "vec_id long, n long, root long")
+    # A tile is little data and much work: a fixed number of partitions keeps tiles from being merged.
+    n = sum(r.blocks * (r.blocks + 1) // 2 for r in sizes.collect())
+    dealt = tiles.repartition(max(1, min(n, MOST_TASKS)), "dims", "i", "j")
+    return dealt.groupBy("dims", "i", "j").applyInArrow(compare, "vec_id long, n long, root long")
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
