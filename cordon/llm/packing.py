@@ -194,6 +194,7 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     """
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
     places = pieces.sparkSession.sparkContext.broadcast(_places(pack_lengths(pieces.sparkSession, counts, size)))
+    columns = pieces.columns
     numbered = sequence_within(pieces, ["length"], [F.col("doc_id").asc(), F.col("piece").asc()], out="number")
 
     def work(rows: pa.RecordBatch) -> dict:
@@ -205,7 +206,7 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
             k = np.searchsorted(first, number[at], side="right") - 1
             place = number[at] - first[k]
             sequence[at], offset[at] = earlier[k] + place // n[k], start[k] + place % n[k] * each
-        kept = {c: rows[c] for c in pieces.columns}
+        kept = {c: rows[c] for c in columns}
         return kept | {"sequence_id": sequence, "offset": offset}
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)

@@ -113,13 +113,14 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
         _chunk_rows(docs, with_text=False).join(repeated, "key").where("doc_id != first")
         .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("key").alias("_repeated"))
     )
-    marked = docs.join(hits, docs["doc_id"] == hits["_of"], "left").drop("_of")
+    marked = docs.join(hits, F.col("doc_id") == F.col("_of"), "left").drop("_of")
+    columns = docs.columns
 
     def work(rows: pa.RecordBatch) -> dict:
         texts = [
             t if t is None else _without(t.encode(), set(keys or ()), least_words).decode()
             for t, keys in zip(rows["text"].to_pylist(), rows["_repeated"].to_pylist(), strict=True)
         ]
-        return {c: rows[c] for c in docs.columns} | {"text": texts}
+        return {c: rows[c] for c in columns} | {"text": texts}
 
     return map_slices(marked, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), work)
