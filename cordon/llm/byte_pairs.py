@@ -28,7 +28,7 @@ _PIECES = regex.compile(
 )
 # Coarser pieces that never cut one of the above, found faster and worth remembering.
 _WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_REMEMBERED = 700_000  # words, and pieces, whose ids a process keeps at a time
+_REMEMBERED = 500_000  # words, and pieces, whose ids a process keeps at a time
 _WIDTH = 256  # ranks in one bit map
 
 
@@ -178,8 +178,9 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def work(rows: pa.RecordBatch) -> dict:
         codec = _codec(shared)
-        flat, ends = rows["ids"].values.to_numpy().tolist(), rows["ids"].offsets.to_pylist()
-        known = rows["ids"].is_valid().to_pylist()
+        ends = rows["ids"].offsets.to_numpy()
+        flat = rows["ids"].values[ends[0]:ends[-1]].to_numpy().tolist()  # of these rows, not of their whole batch
+        ends, known = (ends - ends[0]).tolist(), rows["ids"].is_valid().to_pylist()
         decoded = [codec.decode(flat[i:j]) if k else None for i, j, k in zip(ends, ends[1:], known, strict=False)]
         return {"doc_id": rows["doc_id"], "ids": rows["ids"], "decoded": decoded}
 
