@@ -41,18 +41,24 @@ class WordIds:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str) -> bytes:
-        words, known = text.replace("\n", " ").split(" "), self.known
-        made = list(map(known.get, words))
-        if None in made:
-            new = list({w for w, ids in zip(words, made, strict=True) if ids is None})
-            found = {w: np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in new}
-            made = [found[w] if ids is None else ids for w, ids in zip(words, made, strict=True)]
-            if len(known) + len(found) > _REMEMBERED:
-                known.clear()
-                known[""] = b""
-            known.update((w, ids) for w, ids in found.items() if len(w) < 64)
-        return b"".join(made)
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, encoded as one text and told apart by where each id stands."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in words])
+        stands = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+        cuts = (4 * np.searchsorted(stands, ends)).tolist()
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > _REMEMBERED:
+            self.known = {"": b""}
+        new = list({w for words in split for w in words if w not in self.known})
+        for i in range(0, len(new), 10_000):
+            self.learn(new[i:i + 10_000])
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _LOADED: dict[int, WordIds] = {}
@@ -72,8 +78,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int = 0) -> Da
         key = hash(shared.value)
         words = _LOADED[key] if key in _LOADED else _LOADED.setdefault(key, WordIds(shared.value))
         out: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids")}
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
-            ids = words.encode(text or "") + last
+        encoded = words.encode([text or "" for text in rows["text"].to_pylist()])
+        for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded, strict=True):
+            ids += last
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 part = ids[at:at + 4 * size]
                 for name, value in zip(out, (doc_id, piece, at // 4, len(part) // 4, part), strict=True):
