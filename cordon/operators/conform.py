@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT, TRIP_COLUMNS, StudyConfig
-from cordon.functions.columns import optional_column, seconds_between
+from cordon.functions.columns import seconds_between
 from cordon.functions.keys import row_key
+from cordon.sources.tables import HVFHV_FILE_SCHEMA, YELLOW_FILE_SCHEMA, as_declared
 
 
 def _lineage(df: DataFrame) -> Column:
-    if "_source_file" in df.columns:
-        return F.col("_source_file").cast("string")
-    return optional_column(df, "source_file", "string")
+    named = [c for c in ("_source_file", "source_file") if c in df.columns]
+    return F.coalesce(*named[:1], F.lit(None)).cast("string")
 
 
 def _platform_name(code: Column, cfg: StudyConfig) -> Column:
@@ -30,13 +30,14 @@ def _platform_name(code: Column, cfg: StudyConfig) -> Column:
     return F.create_map(*pairs)[code]
 
 
-def _fee(df: DataFrame) -> Column:
-    # The fee column is absent from files delivered before the toll; absent or NULL means 0.
-    return F.coalesce(optional_column(df, "cbd_congestion_fee", "double"), F.lit(0.0))
+def _fee() -> Column:
+    # Files delivered before the toll have no fee column; no fee means 0.
+    return F.coalesce(F.col("cbd_congestion_fee").cast("double"), F.lit(0.0))
 
 
 def conform_hvfhv(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Ride-hail rows in the canonical shape with platform names and derived columns."""
+    raw = as_declared(raw, HVFHV_FILE_SCHEMA)
     code = F.col("hvfhs_license_num").cast("string")
     base = raw.select(
         F.lit("hvfhv").alias("service"),
@@ -50,9 +51,9 @@ def conform_hvfhv(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
         F.col("trip_miles").cast("double").alias("trip_miles"),
         F.col("trip_time").cast("bigint").alias("trip_time_s"),
         F.col("base_passenger_fare").cast("double").alias("passenger_fare"),
-        optional_column(raw, "tips", "double").alias("tips"),
-        optional_column(raw, "driver_pay", "double").alias("driver_pay"),
-        _fee(raw).alias("cbd_congestion_fee"),
+        F.col("tips").cast("double").alias("tips"),
+        F.col("driver_pay").cast("double").alias("driver_pay"),
+        _fee().alias("cbd_congestion_fee"),
         _lineage(raw).alias("_source_file"),
     )
     return derive_trip_columns(base, cfg.toll_start)
@@ -60,6 +61,7 @@ def conform_hvfhv(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 
 def conform_yellow(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Taxi rows in the canonical shape; duration is computed, request time and pay are NULL."""
+    raw = as_declared(raw, YELLOW_FILE_SCHEMA)
     pickup = F.col("tpep_pickup_datetime").cast("timestamp_ntz")
     dropoff = F.col("tpep_dropoff_datetime").cast("timestamp_ntz")
     base = raw.select(
@@ -74,9 +76,9 @@ def conform_yellow(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
         F.col("trip_distance").cast("double").alias("trip_miles"),
         seconds_between(pickup, dropoff).cast("bigint").alias("trip_time_s"),
         F.col("fare_amount").cast("double").alias("passenger_fare"),
-        optional_column(raw, "tip_amount", "double").alias("tips"),
+        F.col("tip_amount").cast("double").alias("tips"),
         F.lit(None).cast("double").alias("driver_pay"),
-        _fee(raw).alias("cbd_congestion_fee"),
+        _fee().alias("cbd_congestion_fee"),
         _lineage(raw).alias("_source_file"),
     )
     return derive_trip_columns(base, cfg.toll_start)

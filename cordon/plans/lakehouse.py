@@ -211,8 +211,12 @@ def lakehouse_for(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAULT)
     lake = _BUILT.get(key)
     if lake is not None and lake.warehouse.exists("_refreshed") and lake.cfg == cfg:
         return lake
-    digest = hashlib.sha1(key[0].encode()).hexdigest()[:10]
-    root = session.work_folder(spark, "lake", digest)
-    lake = refresh(spark, landing, root, cfg)
-    _BUILT[key] = lake
+    return refreshed_lakehouse(spark, landing, cfg)
+
+
+def refreshed_lakehouse(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAULT) -> Lakehouse:
+    """The stored tables for ``landing`` rebuilt from what has landed by now; later readers get these."""
+    key = (os.path.realpath(landing) if "://" not in landing else landing, session.checkpoint_root(spark))
+    digest = hashlib.sha1(f"{key[0]} {cfg}".encode()).hexdigest()[:10]  # each configuration has its own tables
+    lake = _BUILT[key] = refresh(spark, landing, session.work_folder(spark, "lake", digest), cfg)
     return lake

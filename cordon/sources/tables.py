@@ -8,6 +8,7 @@ instant in ``ingest_ts``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
@@ -48,6 +49,12 @@ YELLOW_FILE_SCHEMA = _declared(
 )
 
 
+def as_declared(feed: DataFrame, schema: StructType) -> DataFrame:
+    """``feed`` with every column of ``schema``; those its files were delivered without are NULL."""
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in feed.columns}
+    return feed.withColumns(absent) if absent else feed
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -199,23 +200,21 @@ def test_marts_from_the_grain_equal_marts_from_trips(spark):
 
 
 def test_latest_fetch_wins_and_later_null_replaces(spark):
-    obs = spark.createDataFrame(
-        [("2025-03-01T06:00:00Z", dt.date(2025, 1, 1), "S", "PRCP", 1.0),
-         ("2025-03-02T06:00:00Z", dt.date(2025, 1, 1), "S", "PRCP", 2.0),
-         ("2025-03-01T06:00:00Z", dt.date(2025, 1, 2), "S", "PRCP", 1.0),
-         ("2025-03-02T06:00:00Z", dt.date(2025, 1, 2), "S", "PRCP", None),
-         ("2025-03-02T06:00:00Z", dt.date(2025, 1, 3), "S", "PRCP", 3.0),
-         ("2025-03-02T06:00:00Z", dt.date(2025, 1, 3), "S", "PRCP", 4.0)],
-        "fetched_at string, obs_date date, station_id string, datatype string, value double",
-    )
-    got = {r.obs_date.day: r.value for r in weather.latest_observation(obs).collect()}
-    assert got == {1: 2.0, 2: None, 3: 4.0}
+    def fetched(at, *values):
+        seen = [{"date": f"2025-01-0{day}T00:00:00", "datatype": "PRCP", "station": "GHCND:S", "value": v} for day, v in values]
+        return at, json.dumps(seen)
+
+    docs = spark.createDataFrame([fetched("2025-03-01T06:00:00Z", (1, 1.0), (2, 1.0)),
+                                  fetched("2025-03-02T06:00:00Z", (1, 2.0), (2, None), (3, 3.0), (3, 4.0)),
+                                  fetched(None, (1, 9.0), (4, 9.0))], "fetched_at string, results string")
+    got = {r.obs_date.day: r.prcp for r in weather.daily_weather(docs).collect()}
+    assert got == {1: 2.0, 2: None, 3: 4.0, 4: None}
 
 
 def test_malformed_weather_text_yields_nothing(spark):
     docs = spark.createDataFrame([("2025-03-01T06:00:00Z", '[{"date":"2025-01-01T00:00:00","datat'),
                                   ("2025-03-01T06:00:00Z", "[]")], "fetched_at string, results string")
-    assert weather.flatten_observations(docs).count() == 0
+    assert weather.observations(docs).count() == 0
 
 
 def test_segment_gap_example(spark):

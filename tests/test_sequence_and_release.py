@@ -178,9 +178,12 @@ def test_forced_gate_failure_records_incident_then_raises(spark, data_dir):
     assert "quarantine" in incidents[0].reason and "> -1.0%" in incidents[0].reason
     released = ops_tables.read("release").filter(F.col("run_id") == "forced").count()
     assert released == 0
-    # A second run finds no new file and does nothing.
-    again = R.build_run(spark, root, run_id="again", store_root=store, cfg=strict).collect()[0]
-    assert again.gate == "skipped" and again.new_files == 0
+    # A second run finds no new file, but works off the periods that never balanced, if any.
+    pending = ops.pending_periods(ops_tables.read("file_manifest").limit(0), ops_tables.read("file_manifest"),
+                                  ops_tables.read("reconciliation")).count()
+    again = R.build_run(spark, root, run_id="again", store_root=store, cfg=strict, fail_on_incident=False).collect()[0]
+    assert again.new_files == 0
+    assert (again.gate == "skipped") == (pending == 0)
 
 
 def test_one_trip_in_two_files_is_one_silver_trip_and_both_files_reconcile(spark):
