@@ -1,48 +1,9 @@
-"""Reference SQL (DuckDB dialect) for the jobs of :mod:`cordon.plans.governance`, for their
-default readers."""
+"""Reference SQL (DuckDB dialect) for the entitlement jobs of :mod:`cordon.plans.governance`."""
 
 from __future__ import annotations
 
-from cordon.plans.analysis_sql import _DAILY, _ERA, _FEES, PLATFORM_DAILY_SQL, WAIT_TIMES_SQL
 from cordon.plans.governance import DEFAULT_READER, NEW_READER
 
-
-def _me(user: str) -> str:
-    return f"me AS (SELECT * FROM entitlements WHERE user_email = '{user}')"
-
-
-def _visible(col: str) -> str:
-    return f"(EXISTS (SELECT 1 FROM me WHERE scope_value = '*') OR EXISTS (SELECT 1 FROM me WHERE scope_value = {col}))"
-
-
-_MONEY = "EXISTS (SELECT 1 FROM me WHERE can_see_sensitive)"
-
-GOVERNED_PLATFORM_DAILY_SQL = f"""WITH {_me(DEFAULT_READER)}, pd AS ({PLATFORM_DAILY_SQL})
-SELECT service_date, platform_code, platform, crz_segment, fee_era, trips, avg_passenger_fare, avg_wait_min,
-       CASE WHEN {_MONEY} THEN total_driver_pay END AS total_driver_pay,
-       CASE WHEN {_MONEY} THEN avg_driver_share END AS avg_driver_share
-FROM pd WHERE {_visible("pd.platform_code")}"""
-
-GOVERNED_DAILY_SEGMENT_SQL = f"""WITH {_DAILY}, {_me(DEFAULT_READER)}
-SELECT service_date, period, fee_era, service, platform_code, platform, crz_segment, trips, total_passenger_fare,
-       avg_tips, avg_passenger_fare, CASE WHEN {_MONEY} THEN total_driver_pay END AS total_driver_pay,
-       trips_with_fee, total_cbd_fee
-FROM daily WHERE {_visible("daily.platform_code")}"""
-
-GOVERNED_FEE_SUMMARY_SQL = f"""WITH {_FEES}, {_me(DEFAULT_READER)}
-SELECT period, fee_era, service, platform_code, platform, crz_segment, trips, trips_with_fee, share_with_fee,
-       total_cbd_fee, avg_fee_when_charged, total_passenger_fare, avg_passenger_fare,
-       CASE WHEN {_MONEY} THEN total_driver_pay END AS total_driver_pay,
-       CASE WHEN {_MONEY} THEN avg_driver_share END AS avg_driver_share
-FROM fees WHERE {_visible("fees.platform_code")}"""
-
-GOVERNED_WAIT_ERA_SQL = f"""WITH {_ERA}, {_me(DEFAULT_READER)}
-SELECT platform_code, count(*) AS rows_visible FROM era WHERE {_visible("era.platform_code")} GROUP BY platform_code"""
-
-GOVERNED_ROLLUP_SQL = f"""WITH g AS ({GOVERNED_PLATFORM_DAILY_SQL})
-SELECT platform_code, count(*) AS days, CAST(sum(trips) AS BIGINT) AS trips, sum(total_driver_pay) AS driver_pay
-FROM g GROUP BY platform_code ORDER BY platform_code NULLS FIRST"""
-
 SEEDED_ENTITLEMENTS_SQL = f"""
 SELECT user_email, scope_value, can_see_sensitive FROM entitlements
 UNION ALL
@@ -53,24 +14,3 @@ SELECT user_email,
        CASE WHEN user_email = '{DEFAULT_READER}' THEN 'HV0003' ELSE scope_value END AS scope_value,
        CASE WHEN user_email = '{DEFAULT_READER}' THEN true ELSE can_see_sensitive END AS can_see_sensitive
 FROM entitlements"""
-
-
-def _tag_rows(with_sql: str, table: str, source: str, cols: list[tuple[str, str, str]]) -> str:
-    parts = [
-        f"SELECT '{table}' AS table_name, '{col}' AS column_name, '{tag}' AS tag_name, '{value}' AS tag_value, "
-        f"count(*) AS rows, count({col}) AS non_null_values FROM {source}"
-        for col, tag, value in cols
-    ]
-    return f"({with_sql} " + " UNION ALL ".join(parts) + ")"
-
-
-_PARTNER = ("platform_code", "access_scope", "partner")
-_PAY = ("total_driver_pay", "sensitivity", "financial")
-_SHARE = ("avg_driver_share", "sensitivity", "financial")
-
-TAGGED_COLUMNS_SQL = " UNION ALL ".join([
-    _tag_rows(f"WITH {_DAILY}", "gold_daily_segment", "daily", [_PARTNER, _PAY]),
-    _tag_rows(f"WITH {_FEES}", "gold_fee_summary", "fees", [_PARTNER, _PAY, _SHARE]),
-    _tag_rows(f"WITH wt AS ({WAIT_TIMES_SQL})", "gold_wait_times", "wt", [_PARTNER]),
-    _tag_rows(f"WITH {_ERA}", "gold_wait_era", "era", [_PARTNER]),
-])
