@@ -7,16 +7,13 @@ skewed key and stored layouts. Each takes ``(spark, landing)``.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cordon import session
 from cordon.operators import explore
 from cordon.operators.zones import join_zones
-from cordon.plans.lakehouse import lakehouse_for
-from cordon.sources.storage import Warehouse, layout_stats
+from cordon.plans.lakehouse import Lakehouse, lakehouse_for
 
 DEFAULT_PERIOD = "2025-01"
 SCAN_ZONE = 132
@@ -59,48 +56,46 @@ def trip_sequence_daily(spark: SparkSession, landing: str, period: str = DEFAULT
     return explore.trip_sequence_daily(explore.in_period(_silver(spark, landing), period))
 
 
-def _layout_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, session.work_folder(spark, "layouts", uuid.uuid4().hex[:8]))
+# How a month of Silver is stored for readers: one folder per date, or files of narrow ranges.
+LAYOUTS = {"partitioned": ("pickup_date",), "clustered": ()}
 
 
-def write_partitioned(spark: SparkSession, landing: str, wh: Warehouse, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Store one month of Silver partitioned by pickup date; returns the stored table."""
-    month = explore.in_period(_silver(spark, landing), period)
-    return wh.replace(month, "trips_by_date", partition_by=("pickup_date",),
-                      cluster_by=("pickup_date", "pu_zone_id", "pickup_ts", "_row_key"))
+def write_layout(lake: Lakehouse, layout: str, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Store one month of Silver in ``layout``, replacing its earlier copy; returns the stored table."""
+    silver, name = lake.silver(), f"trips_{layout}_{period}"
+    stored = lake.warehouse.replace(explore.in_period(silver, period), name, partition_by=LAYOUTS[layout],
+                                    cluster_by=("pickup_date", "pu_zone_id", "pickup_ts", "_row_key"))
+    lake.copies.add(name)
+    return stored.select(*silver.columns)
 
 
-def write_clustered(spark: SparkSession, landing: str, wh: Warehouse, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Store one month of Silver range-clustered by pickup date and zone; returns the stored table."""
-    month = explore.in_period(_silver(spark, landing), period)
-    return wh.replace(month, "trips_clustered", cluster_by=("pickup_date", "pu_zone_id", "pickup_ts", "_row_key"))
+def stored_layout(lake: Lakehouse, layout: str, period: str = DEFAULT_PERIOD) -> str:
+    """The name of one month's copy in ``layout``; it is written if Silver was refreshed since."""
+    name = f"trips_{layout}_{period}"
+    if name not in lake.copies:
+        write_layout(lake, layout, period)
+    return name
 
 
 def write_partitioned_trips(spark: SparkSession, landing: str) -> DataFrame:
     """The date-partitioned copy of one month, read back with the Silver column order."""
-    silver_cols = _silver(spark, landing).columns
-    return write_partitioned(spark, landing, _layout_warehouse(spark)).select(*silver_cols)
+    return write_layout(lakehouse_for(spark, landing), "partitioned")
 
 
 def write_clustered_trips(spark: SparkSession, landing: str) -> DataFrame:
     """The clustered copy of one month, read back."""
-    return write_clustered(spark, landing, _layout_warehouse(spark))
+    return write_layout(lakehouse_for(spark, landing), "clustered")
 
 
 def selective_zone_week_scan(spark: SparkSession, landing: str, layout: str = "clustered") -> DataFrame:
     """Count and mean miles for one pickup zone and week, read from one stored layout."""
-    wh = _layout_warehouse(spark)
-    stored = write_clustered(spark, landing, wh) if layout == "clustered" else write_partitioned(spark, landing, wh)
-    return explore.selective_scan(stored, SCAN_ZONE, SCAN_START, SCAN_END)
+    lake = lakehouse_for(spark, landing)
+    return explore.selective_scan(lake.table(stored_layout(lake, layout)), SCAN_ZONE, SCAN_START, SCAN_END)
 
 
 def table_layout_stats(spark: SparkSession, landing: str) -> DataFrame:
     """Files and bytes of the month stored both ways, to compare the layouts."""
-    wh = _layout_warehouse(spark)
-    write_partitioned(spark, landing, wh)
-    write_clustered(spark, landing, wh)
-    parts = [
-        layout_stats(spark, wh.path(name)).select(F.lit(label).alias("layout"), "files", "bytes")
-        for label, name in (("partitioned", "trips_by_date"), ("clustered", "trips_clustered"))
-    ]
+    lake = lakehouse_for(spark, landing)
+    parts = [lake.warehouse.layout_stats(stored_layout(lake, layout)).select(F.lit(layout).alias("layout"), "files", "bytes")
+             for layout in LAYOUTS]
     return parts[0].unionByName(parts[1])

@@ -26,6 +26,7 @@ YELLOW_FILES = "trips/yellow_tripdata_*.parquet"
 WEATHER_FILES = "weather/*.json"
 ZONE_FILES = "reference/taxi_zone_lookup*.csv"
 
+LOADS = "run int, rows_inserted bigint"
 METRICS_SCHEMA = "service string, rule string, action string, passed bigint, failed bigint"
 
 
@@ -41,14 +42,20 @@ class Bronze:
 
     def ingest_trips(self, landing: str, pattern: str, name: str, known: StructType | None = None) -> StructType:
         """Append new trip files matching ``landing/pattern`` to Bronze table ``name``."""
-        return ingest.ingest_parquet(self.spark, f"{landing.rstrip('/')}/{pattern}", self.wh.path(name),
-                                     self.checkpoint(name), known)
+        return self.ingest_files(f"{landing.rstrip('/')}/{pattern}", name, known)
+
+    def ingest_files(self, pattern: str, name: str, known: StructType | None = None) -> StructType:
+        """Append new Parquet files matching ``pattern`` to Bronze table ``name``."""
+        return ingest.ingest_parquet(self.spark, pattern, self.wh.path(name), self.checkpoint(name), known)
 
     def ingest_weather(self, landing: str, pattern: str = WEATHER_FILES, name: str = "bronze_weather") -> None:
         ingest.ingest_json_documents(self.spark, f"{landing.rstrip('/')}/{pattern}", self.wh.path(name),
                                      self.checkpoint(name))
 
     def read(self, name: str) -> DataFrame:
+        """Bronze table ``name`` with every column that any file brought, however late."""
+        if self.wh.exists(f"_checkpoints/{name}_schema"):
+            return ingest.read_ingested(self.spark, self.wh.path(name), self.checkpoint(name))
         return self.wh.read(name)
 
 
@@ -97,15 +104,49 @@ def stream_silver_trips(spark: SparkSession, landing: str, root: str | None = No
     return stream_silver(spark, sources, wh)
 
 
-def load_zone_reference(spark: SparkSession, landing: str, target: str, runs: int = 2) -> DataFrame:
-    """Load unseen zone lookup files ``runs`` times in a row; one row per run with rows inserted."""
+def load_runs(rows: DataFrame | None, target: str, runs: int = 2) -> list[tuple[int, int]]:
+    """Load rows of unseen files ``runs`` times in a row; (run, rows inserted) of each."""
+    return [(run, ingest.load_once(rows, target, f"{target}_staging/{uuid.uuid4().hex[:8]}") if rows is not None else 0)
+            for run in range(1, runs + 1)]
+
+
+def load_zone_files(spark: SparkSession, landing: str, target: str, runs: int = 2) -> DataFrame:
+    """Load unseen zone lookup files of a landing folder; one row per run with rows inserted."""
+    session.prepare(spark)
+    rows = ingest.read_csv_files(spark, f"{landing.rstrip('/')}/{ZONE_FILES}")
+    return spark.createDataFrame(load_runs(rows, target, runs), LOADS)
+
+
+def load_zone_reference(spark: SparkSession, landing: str) -> DataFrame:
+    """Load the landed zone lookup rows twice, file by file: the second run inserts nothing."""
     session.prepare(spark)
-    pattern = f"{landing.rstrip('/')}/{ZONE_FILES}"
-    out = []
-    for run in range(1, runs + 1):
-        staging = f"{target}_staging/{uuid.uuid4().hex[:8]}"
-        out.append((run, ingest.load_csv_once(spark, pattern, target, staging)))
-    return spark.createDataFrame(out, "run int, rows_inserted bigint")
+    target = session.work_folder(spark, "reference", uuid.uuid4().hex[:8], "ref_taxi_zone")
+    return spark.createDataFrame(load_runs(tables.read_table(spark, landing, tables.ZONES), target), LOADS)
+
+
+def _ingest_table(spark: SparkSession, landing: str, table: str, name: str, known: StructType) -> DataFrame:
+    """A raw table streamed into Bronze, twice to show that a re-run adds nothing; columns as declared."""
+    session.prepare(spark)
+    bronze = Bronze(spark, session.work_folder(spark, "bronze", uuid.uuid4().hex[:8]))
+    for _ in range(2):
+        bronze.ingest_files(tables.stream_pattern(landing, table), name, known)
+    stored = tables.as_declared(bronze.read(name), known)
+    return stored.select(*known.fieldNames(), "_source_file", "_ingest_ts")
+
+
+def ingest_hvfhv_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Every delivered ride-hail row in Bronze exactly once, with its file's name."""
+    return _ingest_table(spark, landing, tables.FHVHV, "bronze_hvfhv_trips", tables.HVFHV_FILE_SCHEMA)
+
+
+def ingest_yellow_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Every delivered taxi row in Bronze exactly once, with its file's name."""
+    return _ingest_table(spark, landing, tables.YELLOW, "bronze_yellow_trips", tables.YELLOW_FILE_SCHEMA)
+
+
+def ingest_weather_documents(spark: SparkSession, landing: str) -> DataFrame:
+    """Every fetched weather document in Bronze exactly once, its results kept as raw text."""
+    return _ingest_table(spark, landing, tables.WEATHER_DOCS, "bronze_weather", tables.WEATHER_DOC_SCHEMA)
 
 
 def stream_rule_metrics(spark: SparkSession, landing: str) -> DataFrame:

@@ -22,7 +22,7 @@ import hashlib
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,7 @@ class Lakehouse:
 
     warehouse: Warehouse
     cfg: StudyConfig = DEFAULT
+    copies: set[str] = field(default_factory=set)  # further layouts of Silver stored since the refresh
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse.read(name)
@@ -70,18 +71,11 @@ class Lakehouse:
         return tag_segments(self.silver(), self.table("gold_crz_zones"), self.cfg)
 
 
-def conformed_feeds(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAULT,
-                    spread: bool = True) -> dict[str, DataFrame]:
-    """Both raw trip tables conformed to the canonical shape, keyed by service.
-
-    ``spread`` spreads an input that arrives in fewer splits than cores (see
-    :func:`cordon.sources.tables.read_spread`); jobs that only aggregate skip it, since partial
-    aggregation inside the scan task is cheaper than moving every row first.
-    """
-    read = tables.read_spread if spread else tables.read_table
+def conformed_feeds(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAULT) -> dict[str, DataFrame]:
+    """Both raw trip tables conformed to the canonical shape, keyed by service."""
     return {
-        "hvfhv": conform_hvfhv(read(spark, landing, tables.FHVHV), cfg),
-        "yellow": conform_yellow(read(spark, landing, tables.YELLOW), cfg),
+        "hvfhv": conform_hvfhv(tables.read_table(spark, landing, tables.FHVHV), cfg),
+        "yellow": conform_yellow(tables.read_table(spark, landing, tables.YELLOW), cfg),
     }
 
 

@@ -4,16 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType, DecimalType, IntegralType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 RESCUED = "_rescued_data"
 
 
+def converted_whole(df: DataFrame, target: StructField) -> Column:
+    """The column named by ``target`` in its type, NULL where the value would lose anything.
+
+    A value is whole if casting it back gives what was delivered. Text may spell one value in
+    many ways, so it is compared as the finest type of its kind: a date as a timestamp, a whole
+    or decimal number as a wide decimal.
+    """
+    value, kind = F.col(f"`{target.name}`"), target.dataType
+    delivered = df.schema[target.name].dataType
+    if isinstance(delivered, StringType):
+        exact = isinstance(kind, (IntegralType, DecimalType))
+        delivered = TimestampNTZType() if isinstance(kind, DateType) else DecimalType(38, 10) if exact else kind
+    converted = value.try_cast(kind)
+    return F.when(converted.try_cast(delivered).eqNullSafe(value.try_cast(delivered)), converted)
+
+
 def rescue_mismatches(df: DataFrame, contract: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows shaped to ``contract`` plus ``_rescued_data``, a JSON object of what did not fit.
 
     * A column whose name matches exactly is cast to the contract type; a non-NULL value that
-      does not convert becomes NULL and its original text is rescued under the column name.
+      does not survive the cast whole (text that is no number, 1.7 for an integer, a time of day
+      for a date) becomes NULL and its original text is rescued under the column name.
     * A column whose name matches only ignoring case is not used; its values are rescued
       under the name they arrived with.
     * A column the contract does not name is rescued as text.
@@ -32,13 +51,12 @@ def rescue_mismatches(df: DataFrame, contract: StructType, keep: tuple[str, ...]
         if target is None or target.name != name:
             rescued.append(F.struct(F.lit(name).alias("k"), text.alias("v")))
         else:
-            converted = F.expr(f"try_cast(`{name}` AS {target.dataType.simpleString()})")
-            lost = F.col(name).isNotNull() & converted.isNull()
-            rescued.append(F.struct(F.lit(name).alias("k"), F.when(lost, text).alias("v")))
+            whole = converted_whole(df, target)
+            rescued.append(F.struct(F.lit(name).alias("k"), F.when(whole.isNull(), text).alias("v")))
     cols = []
     for f in contract.fields:
         if f.name in present:
-            cols.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
+            cols.append(converted_whole(df, f).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     entries = F.filter(F.array(*rescued), lambda e: e["v"].isNotNull()) if rescued else F.array()

@@ -47,6 +47,7 @@ YELLOW_FILE_SCHEMA = _declared(
     ("passenger_count", "bigint"), ("trip_distance", "double"), ("PULocationID", "int"), ("DOLocationID", "int"),
     ("fare_amount", "double"), ("tip_amount", "double"), ("cbd_congestion_fee", "double"),
 )
+WEATHER_DOC_SCHEMA = _declared(*[(name, "string") for name in ("station", "start", "end", "fetched_at", "results")])
 
 
 def as_declared(feed: DataFrame, schema: StructType) -> DataFrame:
@@ -64,21 +65,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A raw table read with at least one input partition per core.
-
-    A large table arrives as many files and row groups, so its scan is already split this
-    finely and is returned as it is. A table delivered as one unsplittable file would
-    otherwise run every step before the first shuffle in a single task; it is spread round
-    robin over the cores instead (round robin cannot be skewed by repeated rows).
-    """
-    df = read_table(spark, root, name)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_pattern(root: str, name: str) -> str:
     """A file-stream source pattern matching exactly the table's file or folder of part files.
 

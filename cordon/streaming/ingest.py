@@ -11,45 +11,109 @@ Bronze keeps rows as delivered, plus lineage: ``_source_file`` (the file's base
 
 from __future__ import annotations
 
+import json
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
 from cordon.sources.storage import table_exists
 
 # One fetched weather document: header fields first, the results array last.
 WEATHER_DOC_FIELDS = ("station", "start", "end", "fetched_at")
+# Files whose footers were read, and the schema (as JSON) that they were found to have together.
+RECORD = "path string, schema string"
 
 
 def add_lineage(df: DataFrame) -> DataFrame:
-    """``_source_file`` (base name of the file a row came from) and ``_ingest_ts``."""
-    return df.withColumn("_source_file", F.col("_metadata.file_name")).withColumn("_ingest_ts", F.current_timestamp())
+    """``_source_file`` (base name of the file a row came from) and ``_ingest_ts``.
+
+    Rows of a table that already names each row's delivered file in ``source_file`` keep that
+    name; the table's own landing time gives way to the new one.
+    """
+    delivered = F.col("source_file") if "source_file" in df.columns else F.col("_metadata.file_name")
+    marked = df.withColumn("_source_file", delivered).withColumn("_ingest_ts", F.current_timestamp())
+    return marked.drop("source_file", "ingest_ts")
+
+
+# In each line a type holds every value of the types before it.
+WIDENING = (
+    ("tinyint", "smallint", "int", "bigint"),
+    ("tinyint", "smallint", "int", "double"),
+    ("float", "double"),
+    ("date", "timestamp_ntz"),
+)
+
+
+def wider_type(known: DataType, found: DataType) -> DataType:
+    """The one of two types that holds the values of both; ``known`` where neither does.
+
+    A file that cannot be read in the type chosen stops the ingest with an error.
+    """
+    names = known.simpleString(), found.simpleString()
+    for line in WIDENING:
+        if set(names) <= set(line):
+            return max(known, found, key=lambda t: line.index(t.simpleString()))
+    return known
+
+
+def union_schema(known: StructType, found: StructType) -> StructType:
+    """Every column of both schemas, in the wider of its types."""
+    types = {f.name: f.dataType for f in known}
+    for f in found:
+        types[f.name] = wider_type(types.get(f.name, f.dataType), f.dataType)
+    return StructType([StructField(name, kind) for name, kind in types.items()])
+
+
+def files_schema(spark: SparkSession, files: list[str]) -> StructType:
+    """The union schema of Parquet files, from their footers alone.
+
+    Spark merges footers in parallel but refuses files that disagree on a type. The list is then
+    halved until each part agrees, and the parts are united column by column.
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*files).schema
+    except Py4JJavaError as err:  # Spark has no Python class for this error
+        if len(files) == 1 or "CANNOT_MERGE" not in str(err):
+            raise
+    half = len(files) // 2
+    return union_schema(files_schema(spark, files[:half]), files_schema(spark, files[half:]))
+
 
+def recorded_schema(spark: SparkSession, record: str, known: StructType | None = None) -> StructType | None:
+    """The union of ``known`` and every schema recorded so far; None when there is neither."""
+    if table_exists(spark, record):
+        rows = spark.read.schema(RECORD).parquet(record).groupBy("schema").agg(F.min("path").alias("path"))
+        for row in rows.orderBy("path", "schema").collect():  # one row per different schema
+            found = StructType.fromJson(json.loads(row.schema))
+            known = union_schema(known or found, found)
+    return known
 
-def current_schema(spark: SparkSession, pattern: str, known: StructType | None = None) -> StructType | None:
-    """The union schema of the landed files, widened over ``known``; None when none has landed.
 
-    A column first seen in a later file is added; columns only in ``known`` are kept, so rows
-    of earlier files read NULL for new columns and nothing disappears. Known columns keep their
-    declared (widest) type. Only file footers are read. When files disagree on a column's type
-    (an int in one, a bigint in another) their footers cannot be merged; the declared schema is
-    then used as it is, and reads every file.
+def current_schema(spark: SparkSession, pattern: str, record: str, known: StructType | None = None) -> StructType | None:
+    """The union schema of all files landed so far and ``known``; None when there is neither.
+
+    A column first seen in a later file is added and no column ever disappears, so rows of
+    earlier files read NULL for new columns. The files whose footers were read are kept in the
+    table ``record`` with the schema found; only new files are opened.
     """
     try:
-        found = spark.read.option("mergeSchema", "true").parquet(pattern).schema
+        landed = [unquote(path) for path in spark.read.parquet(pattern).inputFiles()]
     except AnalysisException as err:  # nothing landed yet
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    except Exception:  # footers with conflicting types
-        if known is None:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return known
-    fields = {f.name: f for f in (known.fields if known else [])}
-    for f in found.fields:
-        fields.setdefault(f.name, f)
-    return StructType(list(fields.values()))
+        landed = []
+    files = spark.createDataFrame([(path,) for path in landed], "path string")
+    if table_exists(spark, record):
+        files = files.join(spark.read.schema(RECORD).parquet(record), "path", "left_anti")
+    new = sorted(row.path for row in files.collect())
+    if new:
+        found = files_schema(spark, new).json()
+        spark.createDataFrame([(path, found) for path in new], RECORD).write.mode("append").parquet(record)
+    return recorded_schema(spark, record, known)
 
 
 def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str | None = None,
@@ -57,7 +121,8 @@ def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str |
     """Write a streaming frame to a Parquet table until no input is left; returns the run's progress.
 
     The file sink commits each batch in its own log; readers of ``target`` see only committed
-    files, so a failed batch leaves nothing behind.
+    files, so a failed batch leaves nothing behind. No limit on files is set, so a run is one
+    batch (two after a crash), however much has landed.
     """
     writer = (
         df.writeStream.format("parquet")
@@ -81,18 +146,24 @@ def ingest_parquet(spark: SparkSession, pattern: str, target: str, checkpoint: s
                    known: StructType | None = None) -> StructType | None:
     """Append every new Parquet file matching ``pattern`` to ``target``, unchanged, with lineage.
 
-    The schema is declared up front: the union of the files' schemas (see
-    :func:`current_schema`). Returns the schema used, to pass as ``known`` next time. While no
-    file has landed nothing runs and ``known`` is returned.
+    Files are read with the union of their schemas and ``known`` (see :func:`current_schema`),
+    which is returned. Read ``target`` with :func:`read_ingested`. While no file has landed
+    nothing runs.
     """
-    schema = current_schema(spark, pattern, known)
-    if schema is None:  # no file has landed yet: nothing to do
-        return known
-    stream = spark.readStream.schema(schema).parquet(pattern)
-    run_available(add_lineage(stream), target, checkpoint)
+    schema = current_schema(spark, pattern, f"{checkpoint}_schema", known)
+    if schema is not None and table_exists(spark, pattern):
+        run_available(add_lineage(spark.readStream.schema(schema).parquet(pattern)), target, checkpoint)
     return schema
 
 
+def read_ingested(spark: SparkSession, target: str, checkpoint: str, known: StructType | None = None) -> DataFrame:
+    """A table filled by :func:`ingest_parquet` with every column that any of its files has."""
+    schema = recorded_schema(spark, f"{checkpoint}_schema", known)
+    delivered = [f for f in schema if f.name not in ("source_file", "ingest_ts")]
+    lineage = [StructField("_source_file", StringType()), StructField("_ingest_ts", TimestampType())]
+    return spark.read.schema(StructType(delivered + lineage)).parquet(target)
+
+
 def _results_text(doc: Column, valid: Column) -> Column:
     """The raw text after ``"results":``; a complete document also loses its closing brace."""
     tail = F.regexp_extract(doc, r'"results"\s*:\s*([\s\S]*)$', 1)
@@ -125,31 +196,31 @@ def ingest_json_documents(spark: SparkSession, pattern: str, target: str, checkp
     run_available(parse_weather_documents(stream), target, checkpoint)
 
 
-def load_csv_once(spark: SparkSession, pattern: str, target: str, staging: str) -> int:
-    """Append rows of CSV files (header, inferred types) whose names were never loaded.
-
-    Returns the number of rows inserted; an empty landing or a re-run inserts 0. Already
-    loaded names come from the target's own ``source_file`` column. New rows are first
-    written to ``staging`` (a fresh folder), so the count reported is exactly what is appended
-    even if another file lands meanwhile.
-    """
+def read_csv_files(spark: SparkSession, pattern: str) -> DataFrame | None:
+    """Rows of CSV files (header, inferred types) with their file's name in ``source_file``; None without a file."""
     try:
-        rows = (
-            spark.read.option("header", "true").option("inferSchema", "true").csv(pattern)
-            .withColumn("source_file", F.col("_metadata.file_name"))
-        )
-    except AnalysisException as err:  # an empty landing has no file to read
+        rows = spark.read.option("header", "true").option("inferSchema", "true").csv(pattern)
+    except AnalysisException as err:
         if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return 0
+            return None
         raise
+    return rows.withColumn("source_file", F.col("_metadata.file_name"))
+
+
+def load_once(rows: DataFrame, target: str, staging: str) -> int:
+    """Append the rows of files (named by ``source_file``) that were never loaded before.
+
+    Returns the number of rows inserted; a re-run inserts 0. Already loaded names come from the
+    target itself. New rows are first written to ``staging`` (a fresh folder), so the count
+    reported is exactly what is appended even if another file lands meanwhile.
+    """
+    spark = rows.sparkSession
     if table_exists(spark, target):
-        loaded = spark.read.parquet(target).select("source_file").distinct()
-        rows = rows.join(loaded, "source_file", "left_anti")
-    rows = rows.select(*[c for c in rows.columns if c != "source_file"], "source_file")
-    rows.write.mode("overwrite").parquet(staging)
+        loaded = spark.read.parquet(target).select(F.col("source_file").alias("_loaded")).distinct()
+        rows = rows.join(loaded, F.col("source_file").eqNullSafe(F.col("_loaded")), "left_anti")
+    rows.write.parquet(staging)
     staged = spark.read.parquet(staging)
     n = staged.count()
     if n:
         staged.write.mode("append").parquet(target)
     return n
-

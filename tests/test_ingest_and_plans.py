@@ -6,16 +6,19 @@ Files written here hold made-up rows created by the tests.
 import contextlib
 import datetime as dt
 import io
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cordon.operators import explore, quality
 from cordon.operators.conform import conform_hvfhv
 from cordon.operators.dedup import deduplicate
 from cordon.operators.zones import join_zones, tag_segments
-from cordon.plans import analysis, ingestion, lakehouse, profiling
+from cordon.plans import analysis, exploration, ingestion, lakehouse, profiling
+from cordon.sources.schema import rescue_mismatches
 from cordon.sources.storage import Warehouse
 from cordon.streaming import ingest
 from tests.test_boundaries import HV_SCHEMA, hv_row
@@ -72,11 +75,11 @@ def test_weather_documents_keep_results_text_byte_for_byte(spark):
 
 def test_csv_load_once(spark):
     landing, target = _tmp(), _tmp()
-    assert ingestion.load_zone_reference(spark, landing, f"{target}/empty").collect()[0].rows_inserted == 0
+    assert ingestion.load_zone_files(spark, landing, f"{target}/empty").collect()[0].rows_inserted == 0
     os.makedirs(f"{landing}/reference")
     with open(f"{landing}/reference/taxi_zone_lookup.csv", "w", encoding="utf-8") as fh:
         fh.write('LocationID,Borough,Zone,service_zone\n1,A,"Zone one ",Yellow\n2,,Two/Three,\n')
-    runs = ingestion.load_zone_reference(spark, landing, f"{target}/ref").collect()
+    runs = ingestion.load_zone_files(spark, landing, f"{target}/ref").collect()
     assert [(r.run, r.rows_inserted) for r in runs] == [(1, 2), (2, 0)]
     stored = spark.read.parquet(f"{target}/ref").collect()
     assert sorted(r.Zone for r in stored) == ["Two/Three", "Zone one "]
@@ -206,3 +209,43 @@ def test_ingest_does_not_depend_on_file_arrival_order(spark):
     x = spark.read.parquet(f"{all_at_once}/t").select(*cols)
     y = spark.read.parquet(f"{stepwise}/t").select(*cols)
     assert x.count() == 4 and x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def test_late_column_shows_in_bronze_though_files_disagree_on_another_type(spark):
+    landing, root = _tmp(), _tmp()
+    bronze = ingestion.Bronze(spark, root)
+    spark.range(3).selectExpr("cast(id as int) n", "'a' name").write.parquet(f"{landing}/trips/a")
+    bronze.ingest_trips(landing, "trips/*/*.parquet", "t")
+    assert bronze.read("t").columns == ["n", "name", "_source_file", "_ingest_ts"]
+    spark.range(2).selectExpr("id + 5000000000 n", "'b' name", "1.5D fee").write.parquet(f"{landing}/trips/b")
+    spark.range(1).selectExpr("cast(7 as int) n", "'c' name", "date'2025-01-05' day").write.parquet(f"{landing}/trips/c")
+    for _ in range(2):
+        bronze.ingest_trips(landing, "trips/*/*.parquet", "t")
+    got = sorted((r.n, r.name, r.fee, r.day) for r in bronze.read("t").collect())
+    assert got == [(0, "a", None, None), (1, "a", None, None), (2, "a", None, None), (7, "c", None, dt.date(2025, 1, 5)),
+                   (5000000000, "b", 1.5, None), (5000000001, "b", 1.5, None)]
+
+
+def test_values_that_a_cast_would_cut_are_rescued(spark):
+    rows = spark.sql("""
+        select 1.7D n, timestamp_ntz'2025-01-05 08:30:00' day, '2.50' price, 1 Zone, 'x' extra
+        union all select 2.0D, timestamp_ntz'2025-01-05 00:00:00', '2.505', 2, null
+        union all select null, null, 'n/a', null, null""")
+    contract = StructType.fromDDL("n int, day date, price decimal(10,2), zone int")
+    got = [(r.n, r.day, r.price and str(r.price), r.zone, r._rescued_data and json.loads(r._rescued_data))
+           for r in rescue_mismatches(rows, contract).collect()]
+    assert got == [
+        (None, None, "2.50", None, {"n": "1.7", "day": "2025-01-05 08:30:00", "Zone": "1", "extra": "x"}),
+        (2, dt.date(2025, 1, 5), None, None, {"price": "2.505", "Zone": "2"}),
+        (None, None, None, None, {"price": "n/a"}),
+    ]
+
+
+def test_layout_is_replaced_in_place_and_counted(spark, sf001):
+    lake = lakehouse.lakehouse_for(spark, sf001)
+    for _ in range(2):
+        stored = exploration.write_layout(lake, "partitioned")
+    files = {f for f in stored.inputFiles()}
+    sizes = sum(os.path.getsize(f.removeprefix("file://")) for f in files)
+    stats = {r.layout: (r.files, r.bytes) for r in exploration.table_layout_stats(spark, sf001).collect()}
+    assert stats["partitioned"] == (len(files), sizes) and stats["clustered"][0] > 0
