@@ -15,50 +15,67 @@ from __future__ import annotations
 import json
 import math
 import random
+import struct
 from bisect import bisect_right
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
 from cordon.llm.batches import map_slices, stored
 from cordon.operators.sequence import sequence_within
 
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 6, 2, 6, 4
+_MARKS = ".,;:!?#$%&*()[]{}<>|/\\\"+=_~^@-"  # an apostrophe may belong to a word
+# Byte-level vocabularies write bytes without a printable Latin-1 letter as the letters from 256 on.
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 _REMEMBERED = 700_000  # words whose ids a process keeps at a time
 
 Packing = list[tuple[tuple[int, ...], int]]  # patterns, longest piece first, and their copies
 
 
-class WordIds:
-    """Token ids word by word, for tokenizers that never join text across white space."""
+class WordIds(dict):
+    """Token ids by word, for tokenizers that compose and lower-case text and never join letters with anything else.
+
+    Ids are little-endian 32-bit numbers. A word is encoded when it is first asked for.
+    """
 
     def __init__(self, definition: str):
+        super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {"": b""}
-
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``, encoded as one text and told apart by where each id stands."""
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ends = np.cumsum([len(w) + 1 for w in words])
-        stands = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
-        cuts = (4 * np.searchsorted(stands, ends)).tolist()
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        self.known.update(zip(words, map(ids.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > _REMEMBERED:
-            self.known = {"": b""}
-        new = list({w for words in split for w in words if w not in self.known})
-        for i in range(0, len(new), 10_000):
-            self.learn(new[i:i + 10_000])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.tokenizer.normalizer = Sequence([])  # ``encode`` normalizes whole texts
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem[-1:].isalpha():  # marks behind the last letter are tokens of their own
+            ids = self[stem] + self[word[len(stem):]]
+        elif word.isalpha():  # needs no splitting
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = _packed([token.id for token in self.model.tokenize(spelled)])
+        else:
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text."""
+        if len(self) > _REMEMBERED:
+            self.clear()
+            self[""] = b""
+        # Python alone gives the capital sigma another form at the end of a word.
+        words = normalize("NFC", text).replace("\u03a3", "\u03c3").lower().replace("\n", " ").split(" ")
+        return b"".join(map(self.__getitem__, words))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 _LOADED: dict[int, WordIds] = {}
@@ -78,9 +95,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int = 0) -> Da
         key = hash(shared.value)
         words = _LOADED[key] if key in _LOADED else _LOADED.setdefault(key, WordIds(shared.value))
         out: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids")}
-        encoded = words.encode([text or "" for text in rows["text"].to_pylist()])
-        for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded, strict=True):
-            ids += last
+        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
+            ids = words.encode(text or "") + last
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
                 part = ids[at:at + 4 * size]
                 for name, value in zip(out, (doc_id, piece, at // 4, len(part) // 4, part), strict=True):
