@@ -2,26 +2,22 @@
 
 The additive marts (daily segment, platform daily, fee summary, weather demand) roll up one
 pre-aggregate of trips at their common finest grain, which carries sums and counts; means are
-recomputed from those, never averaged. The wait marts need percentiles, which do not roll up,
-so they aggregate trips directly, and the era grain never reads the daily one. Every
+recomputed from those, never averaged. The wait marts need percentiles, which do not roll up;
+they take exact ranks from the number of trips per group and wait, which does. Every
 aggregation runs partially inside each task before its shuffle, so a hot key costs one row per
 task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT, StudyConfig
 from cordon.functions.numeric import ratio, round_half_up
 from cordon.operators.joins import small_side
 
-# Accuracy of the percentile sketches: the rank error is at most count / accuracy, well within
-# a thousandth of the group size. Daily groups are many and small, so they keep Spark's default
-# (bounded memory per group); era groups are few and large and get a finer sketch.
-DAILY_PERCENTILE_ACCURACY = 10_000
-ERA_PERCENTILE_ACCURACY = 100_000
+WAIT_KEYS = ("pickup_date", "pickup_hour", "fee_era", "platform_code", "platform", "crz_segment")
 
 
 def _charged() -> Column:
@@ -118,56 +114,49 @@ def fee_summary(grain: DataFrame) -> DataFrame:
     )
 
 
-def _wait_measures(accuracy: int) -> list[Column]:
-    valid = _valid_wait()
-    return [
-        F.count("*").alias("trips"),
-        F.count_if(F.col("wait_min") >= 0).alias("trips_with_valid_wait"),
-        F.count_if(F.col("wait_min") < 0).alias("negative_waits_excluded"),
-        # One sketch answers both quantiles.
-        F.percentile_approx(valid, [0.5, 0.9], accuracy).alias("_q"),
-    ]
+def wait_counts(seg: DataFrame) -> DataFrame:
+    """Ride-hail trips per group and wait, in one pass over trips.
 
+    Waits are whole seconds, so the rows are bounded by the calendar and the waits that occur,
+    however many trips there are.
+    """
+    return seg.filter(F.col("service") == "hvfhv").groupBy(*WAIT_KEYS, "wait_min").agg(F.count("*").alias("n"))
 
-def _wait_outputs() -> list[Column]:
-    return [
-        "trips", "trips_with_valid_wait", "negative_waits_excluded",
-        F.col("_q")[0].alias("p50_wait_min"), F.col("_q")[1].alias("p90_wait_min"),
-    ]
 
+def _wait_distribution(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Trip counts and exact percentiles of valid waits per group; ``counts`` has a row per group and wait."""
+    valid = F.col("wait_min") >= 0
+    group = Window.partitionBy(*keys, valid)
+    ranked = counts.withColumn("_total", F.sum("n").over(group)).withColumn(
+        "_rank", F.sum("n").over(group.orderBy("wait_min")))
 
-def wait_times(seg: DataFrame) -> DataFrame:
-    """Daily ride-hail wait distribution per hour, platform, segment and era."""
-    rows = seg.filter(F.col("service") == "hvfhv")
-    g = rows.groupBy(
-        F.col("pickup_date").alias("service_date"), "pickup_hour", "fee_era", "platform_code", "platform",
-        "crz_segment",
-    ).agg(*_wait_measures(DAILY_PERCENTILE_ACCURACY))
-    return g.select(
-        "service_date", "pickup_hour", "fee_era", "platform_code", "platform", "crz_segment", *_wait_outputs()
+    def percentile(tenths: int) -> Column:
+        # The first wait whose last trip reaches the rank, in whole numbers.
+        return F.min(F.when(valid & (10 * F.col("_rank") >= tenths * F.col("_total")), F.col("wait_min")))
+
+    def trips(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("trips"),
+        trips(valid).alias("trips_with_valid_wait"),
+        trips(F.col("wait_min") < 0).alias("negative_waits_excluded"),
+        percentile(5).alias("p50_wait_min"),
+        percentile(9).alias("p90_wait_min"),
     )
 
 
-def wait_era(seg: DataFrame) -> DataFrame:
-    """Ride-hail wait distribution over whole fee eras, per hour and for all hours together.
+def wait_times(counts: DataFrame) -> DataFrame:
+    """Daily ride-hail wait distribution per hour, platform, segment and era, from :func:`wait_counts`."""
+    return _wait_distribution(counts, list(WAIT_KEYS)).withColumnRenamed("pickup_date", "service_date")
 
-    Both grains come from one grouping-sets aggregation over trips, so ``all_hours`` rows are
-    computed from trips rather than from the hourly rows.
-    """
-    rows = seg.filter(F.col("service") == "hvfhv")
-    keys = ["fee_era", "pickup_hour", "platform_code", "platform", "crz_segment"]
-    g = rows.groupingSets(
-        [
-            [F.col(c) for c in keys],
-            [F.col(c) for c in keys if c != "pickup_hour"],
-        ],
-        *[F.col(c) for c in keys],
-    ).agg(*_wait_measures(ERA_PERCENTILE_ACCURACY), F.grouping("pickup_hour").alias("_g"))
-    scope = F.when(F.col("_g") == 1, F.lit("all_hours")).otherwise(F.lit("by_hour"))
-    return g.select(
-        "fee_era", scope.alias("hour_scope"), "pickup_hour", "platform_code", "platform", "crz_segment",
-        *_wait_outputs(),
-    )
+
+def wait_era(counts: DataFrame) -> DataFrame:
+    """Ride-hail wait distribution over whole fee eras, per hour and for all hours together, from :func:`wait_counts`."""
+    keys = ["fee_era", "hour_scope", "pickup_hour", "platform_code", "platform", "crz_segment"]
+    all_hours = counts.withColumns({"hour_scope": F.lit("all_hours"), "pickup_hour": F.lit(None).cast("int")})
+    both = counts.withColumn("hour_scope", F.lit("by_hour")).unionByName(all_hours)
+    return _wait_distribution(both.groupBy(*keys, "wait_min").agg(F.sum("n").alias("n")), keys)
 
 
 def weather_demand(grain: DataFrame, weather_daily: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:

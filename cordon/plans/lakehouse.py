@@ -9,8 +9,8 @@ Stages (each stored table is a full recomputation that replaces the previous cop
    trips that stores them clustered by pickup date and pickup zone for readers.
 3. Shape the zone lookup into ``dim_zone`` and learn ``gold_crz_zones`` from Silver.
 4. Tag Silver trips of the study window with their zone segment (not stored), store one
-   pre-aggregate at the finest mart grain, roll the additive marts up from it, and build the
-   two percentile marts from trips.
+   pre-aggregate at the finest mart grain and one of trips per wait, and roll all marts up
+   from these two.
 
 Stored tables cut the lineage between stages: a lost executor re-runs only the stage it was
 in, and every later reader scans compact Parquet instead of re-running earlier stages.
@@ -156,16 +156,17 @@ def run_together(jobs: list[Callable[[], object]], max_parallel: int = 4) -> lis
 def build_marts(lake: Lakehouse, weather: DataFrame | None = None) -> None:
     """Every trip mart from the segment view; the weather mart when weather is given.
 
-    The pre-aggregate and the two percentile marts read trips and run side by side; the
-    additive marts then roll up the stored pre-aggregate, also side by side.
+    The two pre-aggregates read trips and run side by side; the marts then roll them up, also
+    side by side.
     """
     wh, seg, cfg = lake.warehouse, lake.segments(), lake.cfg
-    grain, _, _ = run_together([
+    grain, waits = run_together([
         lambda: wh.replace(marts.segment_grain(seg), "gold_segment_grain", sort_by=("pickup_date",)),
-        lambda: wh.replace(marts.wait_times(seg), "gold_wait_times", sort_by=MART_SORT),
-        lambda: wh.replace(marts.wait_era(seg), "gold_wait_era"),
+        lambda: wh.replace(marts.wait_counts(seg), "gold_wait_counts"),
     ])
     rollups = [
+        lambda: wh.replace(marts.wait_times(waits), "gold_wait_times", sort_by=MART_SORT),
+        lambda: wh.replace(marts.wait_era(waits), "gold_wait_era"),
         lambda: wh.replace(marts.daily_segment(grain), "gold_daily_segment", sort_by=MART_SORT),
         lambda: wh.replace(marts.platform_daily(grain), "gold_platform_daily", sort_by=MART_SORT),
         lambda: wh.replace(marts.fee_summary(grain), "gold_fee_summary"),

@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import random
 import json
 
 from pyspark.sql import functions as F
@@ -159,13 +160,26 @@ def test_wait_counts_and_percentiles(spark):
     waits = [-1, 0, 5, None]
     rows = [hv_row(request_datetime=None if w is None else T0 - dt.timedelta(minutes=w)) for w in waits]
     seg = conform_hvfhv(hv(spark, rows)).withColumn("crz_segment", F.lit("outside"))
-    r = marts.wait_times(seg).collect()[0]
+    counts = marts.wait_counts(seg)
+    r = marts.wait_times(counts).collect()[0]
     assert (r.trips, r.trips_with_valid_wait, r.negative_waits_excluded) == (4, 2, 1)
     assert (r.p50_wait_min, r.p90_wait_min) == (0.0, 5.0)
-    era = marts.wait_era(seg).collect()
+    era = marts.wait_era(counts).collect()
     assert sorted(x.hour_scope for x in era) == ["all_hours", "by_hour"]
 
 
+def test_wait_percentiles_are_exact_ranks(spark):
+    rng = random.Random(1)
+    waits = [rng.choice([-2, 0, 1, 1, 2, 3, 5, 8, 13]) for _ in range(230)]
+    rows = [hv_row(request_datetime=T0 - dt.timedelta(minutes=w), pickup_datetime=T0 + dt.timedelta(0)) for w in waits]
+    seg = conform_hvfhv(hv(spark, rows)).withColumn("crz_segment", F.lit("outside"))
+    valid = sorted(w for w in waits if w >= 0)
+    for r in marts.wait_era(marts.wait_counts(seg)).collect():
+        assert (r.trips, r.trips_with_valid_wait) == (len(waits), len(valid))
+        assert r.p50_wait_min == valid[-(-len(valid) * 5 // 10) - 1]
+        assert r.p90_wait_min == valid[-(-len(valid) * 9 // 10) - 1]
+
+
 def test_weather_classes_in_order(spark):
     rows = [hv_row(pickup_datetime=dt.datetime(2025, 1, d, 9, 0, i), dropoff_datetime=dt.datetime(2025, 1, d, 9, 30))
             for d in (6, 7, 8, 9) for i in range(3)]
