@@ -237,11 +237,11 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of ``docs`` (doc_id, text).
+    """(doc_id, piece, start, length, ids, sequence_id, offset) of ``docs`` (doc_id, text).
 
-    The checksum identifies a piece's ids without moving them through the numbering; join
-    ``token_pieces`` on doc_id and piece for the ids themselves.
+    Every piece comes with its token ids, as in ``token_pieces``, those of null and repeated
+    doc_ids too. The ids stay out of the numbering and meet their places by a number of their own.
     """
-    pieces = token_pieces(docs, tokenizer, size)
-    narrow = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(stored(narrow), size)
+    pieces = stored(token_pieces(docs, tokenizer, size).withColumn("row", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.select("row", "doc_id", "piece", "length"), size).select("row", "sequence_id", "offset")
+    return pieces.join(places, "row").drop("row")

@@ -72,9 +72,10 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents packed into sequences of 2,048 tokens."""
+    """Where documents stand in sequences of 2,048 tokens, with checksums of their ids."""
     tokenizer = tokenizer_file("word_bpe_49k.json").decode()
-    return pack_documents(read_table(spark, root, "documents"), tokenizer, size=2048)
+    packed = pack_documents(read_table(spark, root, "documents"), tokenizer, size=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

@@ -57,7 +57,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where each piece of each document stands in sequences of ``SEQUENCE_TOKENS`` tokens."""
+    """The token ids of each piece of each document, and its place in sequences of ``SEQUENCE_TOKENS`` tokens."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json").decode(), SEQUENCE_TOKENS)
 
 
