@@ -1,7 +1,7 @@
 """Main text of web pages, less the template that a site repeats on its pages.
 
 Every container element of a page is hashed. Spark counts, per host, on how many differently
-titled pages each hash occurs, and elements that recur on many of them are deleted: menus,
+titled pages each hash occurs, and elements that recur on a good part of them are deleted: menus,
 notices and footers, whatever their markup. What a site with few pages does not repeat often
 enough is recognised by its element name or class.
 """
@@ -93,11 +93,12 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
     return " ".join(text.split()), hashes
 
 
-def main_texts(pages: DataFrame, least_pages: int = 10) -> DataFrame:
+def main_texts(pages: DataFrame, least_pages: int = 10, least_percent: int = 10) -> DataFrame:
     """(page_id, url, text) per row of ``pages`` (page_id, url, html).
 
     An element belongs to a site's template if it recurs on ``least_pages`` or more pages of one
-    host with different titles, so copies of one page do not make its content a template. White
+    host with different titles, so copies of one page do not make its content a template, and on
+    ``least_percent`` of the host's titles, so what a few of many articles share stays. White
     space is turned into single spaces. A null or empty page gives an empty text; pages with a
     null url share no host and lose no template. Repeated rows each get their text.
     """
@@ -116,9 +117,12 @@ def main_texts(pages: DataFrame, least_pages: int = 10) -> DataFrame:
 
     hosted = pages.select("page_id", F.xxhash64(host).alias("host"), "html").where((host != "") & F.col("html").isNotNull())
     found = map_rows(hosted, "page_id long, host long, element long, title long", elements)
+    title = F.regexp_extract("html", r"(?is)<title\b[^>]*>(.*?)</title", 1)
+    titles = hosted.select("host", F.xxhash64(title).alias("title")).distinct().groupBy("host").agg(F.count("*").alias("titles"))
     template = (
         found.select("host", "element", "title").distinct().groupBy("host", "element").count()
-        .where(F.col("count") >= least_pages).drop("count")
+        .where(F.col("count") >= least_pages).join(titles, "host")
+        .where(100 * F.col("count") >= least_percent * F.col("titles")).select("host", "element")
     )
     lost = found.join(template, ["host", "element"]).groupBy(F.col("page_id").alias("_page")).agg(
         F.collect_set("element").alias("_template"))
