@@ -24,14 +24,16 @@ _TAG = re.compile(
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 _ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _MAIN = {"article", "main"}
-_ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-_CONTAINERS = _MAIN | _ASIDE | {"div", "section", "ul", "ol", "dl", "table", "details", "figure"}
+_ASIDE = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select"}
+_CONTAINERS = _MAIN | _ASIDE | {"form", "div", "section", "ul", "ol", "dl", "table", "details", "figure"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|sidebar|comments?|cookies?|consent|notice|banner|menu|nav|"
     r"navigation|navbar|breadcrumbs?|newsletter|subscribe|share|social|related|footer|header|popup|modal|complementary|"
     r"contentinfo|search|form)(?:$|[\s_-])", re.I)
+# Names of what follows a main text and may consist of articles too.
+_OTHER_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|comments?|related)(?:$|[\s_-])", re.I)
 
 
 def _hash(text: str) -> int:
@@ -42,26 +44,29 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
     """The main text of a page, less elements in ``template``; and the hashes of its container elements.
 
     The main text stands in ``article`` or ``main`` elements, or, where a page has none, in all
-    of it. Elements that hold such an element are never deleted as template.
+    of it. Elements that hold such an element are never deleted as template, nor for their class, id
+    or role or as a form, except comments, advertisements and related articles behind a main text.
     """
     pieces: list[tuple[int, int, str]] = []  # where a text stands, which main element it is in, the text
     hashes: list[int] = []
-    deleted: list[tuple[int, int]] = []  # ranges of ``pieces`` that belong to the template
-    open_: list[list] = []  # name, start in html, start in pieces, aside, holds main
+    deleted: list[tuple[int, int]] = []  # ranges of ``pieces`` that belong to the template or stand aside
+    open_: list[list] = []  # name, start in html, start in pieces, aside, holds main, aside unless it does
     aside = main = at = 0
+    had_main = False
 
     def close(end: int) -> None:
-        nonlocal aside, main
-        name, start, first, is_aside, holds = open_.pop()
+        nonlocal aside, main, had_main
+        name, start, first, is_aside, holds, named = open_.pop()
         aside -= is_aside
         main -= name in _MAIN
+        had_main |= name in _MAIN and not aside
         if holds:
             if open_:
                 open_[-1][4] = True
             return
         key = _hash(html[start:end])
         hashes.append(key)
-        if key in template:
+        if named or key in template:
             deleted.append((first, len(pieces)))
 
     for tag in _TAG.finditer(html):
@@ -74,8 +79,9 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
         if name in _CONTAINERS:
             if not tag["end"]:
                 named = " ".join(m.strip("\"'") for m in _ATTRIBUTES.findall(tag["rest"]))
-                is_aside = name in _ASIDE or bool(name not in _MAIN and named and _ASIDE_NAMES.search(named))
-                open_.append([name, tag.start(), len(pieces), is_aside, name in _MAIN])
+                by_name = name == "form" or bool(name not in _MAIN and named and _ASIDE_NAMES.search(named))
+                is_aside = name in _ASIDE or (by_name and had_main and bool(_OTHER_NAMES.search(named)))
+                open_.append([name, tag.start(), len(pieces), is_aside, name in _MAIN, by_name])
                 aside += is_aside
                 main += name in _MAIN
             elif any(o[0] == name for o in open_):
