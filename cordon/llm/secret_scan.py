@@ -29,11 +29,14 @@ class EntropyRule:
     window: int = 20
     hexadecimal: float = 3.0
     letters_and_digits: float = 3.6
-    letters: float = 4.1  # of both cases; a string in one case is taken for a word
-    # Identifiers, version strings, paths, dashes in a row, and placeholders of documentation.
+    # Of both cases; a string in one case is taken for a word. 99 % of random strings of 20 letters reach it.
+    letters: float = 3.5
+    # Identifiers, version strings, paths, dashes in a row, placeholders of documentation, and camel-case names.
     allowed: str = (
         r"(?i)^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|^[0-9+/_=-]+$|([+/_=-])\1{3}|example|placeholder|"
-        r"abcdef|012345|^[a-z]+([/_=-][a-z]+)+$"
+        r"abcdef|012345|^[a-z]+([/_=-][a-z]+)+$|"
+        r"(?-i:^([A-Z]{2,5}(?=[A-Z][a-z])|[A-Z]?[a-z]{2,})"
+        r"([A-Z]{2,5}(?=[A-Z][a-z])|[A-Z][a-z]{2,}|To|Of|By|In|Id|Is|On|As|At|Or|If)*([A-Z]{2,5})?$)"
     )
 
 
