@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cordon.llm import importance, quality_rules, toxicity
 from cordon.llm.byte_pairs import decode_ids, encode_texts
+from cordon.llm.copied_passages import remove_copied_passages
+from cordon.llm.fill_middle import fill_in_middle, restored_text
+from cordon.llm.lexical_search import best_documents
 from cordon.llm.main_text import main_texts
 from cordon.llm.near_copies import near_copies
 from cordon.llm.packing import pack_documents
@@ -101,3 +104,22 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _hex_digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark item, to see which of them a corpus holds already."""
+    return best_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), top=10)
+
+
+def uncopied_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents less every passage of 35 words or more that occurs twice, as digests."""
+    left = remove_copied_passages(read_table(spark, root, "documents"), least_words=35)
+    return left.select("doc_id", "n_words", "n_removed", _hex_digest(F.col("kept")).alias("kept_sha256"))
+
+
+def middle_filling(spark: SparkSession, root: str) -> DataFrame:
+    """Documents rearranged for filling in the middle and put together again, as digests."""
+    made = fill_in_middle(read_table(spark, root, "documents"), seed=42, percent=50, suffix_first=80)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", _hex_digest(F.col("output")).alias("output_sha256"),
+        _hex_digest(restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
