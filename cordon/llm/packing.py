@@ -81,8 +81,8 @@ def _packed(ids: list[int]) -> bytes:
 _LOADED: dict[int, WordIds] = {}
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int = 0) -> DataFrame:
-    """(doc_id, piece, start, length, ids) of ``docs`` (doc_id, text), ids as little-endian 32-bit numbers.
+def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int = 0, kind: str = "<u4") -> DataFrame:
+    """(doc_id, piece, start, length, ids) of ``docs`` (doc_id, text), ids as numbers of ``kind``.
 
     A document is its token ids, then ``end``; a null or empty text has only ``end``. Documents
     of more than ``size`` ids are cut into pieces of that length, the last of which may be
@@ -98,8 +98,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int = 0) -> Da
         for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist(), strict=True):
             ids = words.encode(text or "") + last
             for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                part = ids[at:at + 4 * size]
-                for name, value in zip(out, (doc_id, piece, at // 4, len(part) // 4, part), strict=True):
+                part = np.frombuffer(ids[at:at + 4 * size], "<u4")
+                for name, value in zip(out, (doc_id, piece, at // 4, len(part), part.astype(kind).tobytes()), strict=True):
                     out[name].append(value)
         return out
 
@@ -236,12 +236,27 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     return map_slices(numbered, f"{schema}, sequence_id long, offset long", work)
 
 
+def _widened(packed: DataFrame) -> DataFrame:
+    """``packed`` with ids of 32 bits in place of 16."""
+    columns = packed.columns
+
+    def work(rows: pa.RecordBatch) -> dict:
+        ids = [np.frombuffer(i, "<u2").astype("<u4").tobytes() for i in rows["ids"].to_pylist()]
+        return {c: rows[c] for c in columns} | {"ids": ids}
+
+    return map_slices(packed, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in packed.schema), work)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
     """(doc_id, piece, start, length, ids, sequence_id, offset) of ``docs`` (doc_id, text).
 
     Every piece comes with its token ids, as in ``token_pieces``, those of null and repeated
     doc_ids too. The ids stay out of the numbering and meet their places by a number of their own.
+    Until then, those of a vocabulary of up to 65,536 tokens take 16 bits each.
     """
-    pieces = stored(token_pieces(docs, tokenizer, size).withColumn("row", F.monotonically_increasing_id()))
+    short = Tokenizer.from_str(tokenizer).get_vocab_size() <= 2**16
+    pieces = token_pieces(docs, tokenizer, size, kind="<u2" if short else "<u4")
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()))
     places = pack_pieces(pieces.select("row", "doc_id", "piece", "length"), size).select("row", "sequence_id", "offset")
-    return pieces.join(places, "row").drop("row")
+    packed = pieces.join(places, "row").drop("row")
+    return _widened(packed) if short else packed
