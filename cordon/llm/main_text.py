@@ -22,18 +22,20 @@ _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)>|<[!?/][^>]*>""", re.S | re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_ATTRIBUTES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ATTRIBUTES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _MAIN = {"article", "main"}
 _ASIDE = {"nav", "header", "footer", "aside", "menu", "dialog", "button", "select"}
 _CONTAINERS = _MAIN | _ASIDE | {"form", "div", "section", "ul", "ol", "dl", "table", "details", "figure"}
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|sidebar|comments?|cookies?|consent|notice|banner|menu|nav|"
-    r"navigation|navbar|breadcrumbs?|newsletter|subscribe|share|social|related|footer|header|popup|modal|complementary|"
-    r"contentinfo|search|form)(?:$|[\s_-])", re.I)
-# Names of what follows a main text and may consist of articles too.
-_OTHER_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|comments?|related)(?:$|[\s_-])", re.I)
+# Whole names, as classes, ids or roles, of what may consist of articles too but is none of the main text ...
+_OTHER_NAMES = set("ad ads advert adverts advertisement sponsored promo comment comments related related-posts "
+                   "related-articles".split())
+# ... and of what stands round a main text.
+_ASIDE_NAMES = _OTHER_NAMES | set(
+    "sidebar side-bar cookie cookies cookie-banner cookie-notice consent notice banner menu nav navigation navbar breadcrumb "
+    "breadcrumbs newsletter subscribe share social footer site-footer header site-header popup modal complementary "
+    "contentinfo search search-form form".split())
 
 
 def _hash(text: str) -> int:
@@ -46,6 +48,7 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
     The main text stands in ``article`` or ``main`` elements, or, where a page has none, in all
     of it. Elements that hold such an element are never deleted as template, nor for their class, id
     or role or as a form, except comments, advertisements and related articles behind a main text.
+    A class, id or role counts as a whole: ``related-work`` is not ``related``.
     """
     pieces: list[tuple[int, int, str]] = []  # where a text stands, which main element it is in, the text
     hashes: list[int] = []
@@ -78,9 +81,9 @@ def read_page(html: str, template: frozenset[int] | set[int] = frozenset()) -> t
             pieces.append((at, main, " "))
         if name in _CONTAINERS:
             if not tag["end"]:
-                named = " ".join(m.strip("\"'") for m in _ATTRIBUTES.findall(tag["rest"]))
-                by_name = name == "form" or bool(name not in _MAIN and named and _ASIDE_NAMES.search(named))
-                is_aside = name in _ASIDE or (by_name and had_main and bool(_OTHER_NAMES.search(named)))
+                named = {n for m in _ATTRIBUTES.findall(tag["rest"]) for n in m.strip("\"'").lower().split()}
+                by_name = name == "form" or (name not in _MAIN and bool(named & _ASIDE_NAMES))
+                is_aside = name in _ASIDE or (by_name and had_main and bool(named & _OTHER_NAMES))
                 open_.append([name, tag.start(), len(pieces), is_aside, name in _MAIN, by_name])
                 aside += is_aside
                 main += name in _MAIN
