@@ -1,2 +1,2 @@
-"""Column expressions shared by the operators: typed optional columns, elapsed time, row keys,
+"""Column expressions shared by the operators: row keys,
 validation rules and rounding."""

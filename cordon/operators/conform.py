@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT, TRIP_COLUMNS, StudyConfig
-from cordon.functions.columns import seconds_between
 from cordon.functions.keys import row_key
 from cordon.sources.tables import HVFHV_FILE_SCHEMA, YELLOW_FILE_SCHEMA, as_declared
 
@@ -74,7 +73,7 @@ def conform_yellow(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
         F.col("PULocationID").cast("int").alias("pu_zone_id"),
         F.col("DOLocationID").cast("int").alias("do_zone_id"),
         F.col("trip_distance").cast("double").alias("trip_miles"),
-        seconds_between(pickup, dropoff).cast("bigint").alias("trip_time_s"),
+        F.timestamp_diff("SECOND", pickup, dropoff).cast("bigint").alias("trip_time_s"),
         F.col("fare_amount").cast("double").alias("passenger_fare"),
         F.col("tip_amount").cast("double").alias("tips"),
         F.lit(None).cast("double").alias("driver_pay"),
@@ -93,7 +92,7 @@ def derive_trip_columns(df: DataFrame, toll_start: dt.date = DEFAULT.toll_start)
         F.hour("pickup_ts").alias("pickup_hour"),
         F.date_format("pickup_ts", "yyyy-MM").alias("period"),
         F.when(pickup_date >= F.lit(toll_start), F.lit("toll")).otherwise(F.lit("pre_toll")).alias("fee_era"),
-        (seconds_between("request_ts", "pickup_ts") / F.lit(60.0)).alias("wait_min"),
+        (F.timestamp_diff("SECOND", "request_ts", "pickup_ts") / F.lit(60.0)).alias("wait_min"),
         row_key().alias("_row_key"),
     )
     return out.select(*TRIP_COLUMNS)

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cordon.functions.columns import seconds_between
 from cordon.functions.numeric import ratio, round_half_up
+from cordon.sources.schema import RESCUED
+from cordon.sources.tables import as_declared
 
 # Accuracy of the quantile sketches (rank error at most count / accuracy).
 QUANTILE_ACCURACY = 100_000
@@ -59,7 +61,7 @@ def profile_yellow(raw: DataFrame) -> DataFrame:
         [
             ("pct_negative_fare", c("fare_amount") < 0, 3),
             ("pct_zero_distance", c("trip_distance") == 0, 3),
-            ("pct_under_60s", seconds_between("tpep_pickup_datetime", "tpep_dropoff_datetime") < 60, 3),
+            ("pct_under_60s", F.timestamp_diff("SECOND", "tpep_pickup_datetime", "tpep_dropoff_datetime") < 60, 3),
             ("pct_unknown_pu_zone", c("PULocationID").isin(264, 265), 3),
             ("pct_null_passengers", c("passenger_count").isNull(), 3),
         ],
@@ -124,3 +126,21 @@ def duplicate_count(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def key_uniqueness(df: DataFrame, key: str) -> DataFrame:
     """Row count beside the number of distinct non-NULL key values."""
     return df.agg(F.count("*").alias("rows"), F.count_distinct(F.col(key)).alias("distinct_ids"))
+
+
+def kept_and_rescued(stored: DataFrame, declared: StructType) -> DataFrame:
+    """Per file and declared column of an ingested table: rows, values in the column, and values rescued for it.
+
+    A value may be rescued under a name that differs from the column's in case. Kept and rescued
+    values add up to those delivered.
+    """
+    stored = as_declared(stored, declared)
+    text = F.col(RESCUED) if RESCUED in stored.columns else F.lit(None).cast("string")
+    marked = stored.withColumn("_names", F.transform(F.json_object_keys(text), F.lower))
+    counts = marked.groupBy(F.col("_source_file").alias("source_file")).agg(
+        F.count("*").alias("row_count"),
+        *[F.struct(F.count(f"`{name}`").alias("kept"), F.count_if(F.array_contains("_names", name.lower())).alias("rescued")).alias(f"_{i}")
+          for i, name in enumerate(declared.names)])
+    columns = F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(f"_{i}").alias("n")) for i, name in enumerate(declared.names)])
+    return counts.select("source_file", "row_count", F.explode(columns).alias("c")).select(
+        "source_file", "c.column_name", "row_count", "c.n.kept", "c.n.rescued")

@@ -1,18 +1,19 @@
 """Incremental ingestion of landed files into Bronze tables, each file exactly once.
 
-Every ingest is a Structured Streaming query with a file source, a Parquet sink and a
-checkpoint, run with ``availableNow``: it processes every file not yet committed, then stops.
-The checkpoint records which files were processed and the sink's log records which output
-files were committed, so a re-run, or a restart after a crash at any point, adds no row.
+Every ingest is a Structured Streaming query with a checkpoint, run with ``availableNow``: it
+processes every file not yet committed, then stops. The checkpoint records which files were
+processed. Trip files may differ in their columns, so their stream carries file names, and each
+batch reads its files group by group, fits them to one schema and replaces its own folder of the
+table. A re-run, or a restart after a crash at any point, thus adds no row.
 
 Bronze keeps rows as delivered, plus lineage: ``_source_file`` (the file's base name) and
-``_ingest_ts`` (when the batch ran).
+``_ingest_ts`` (when the batch ran). What does not fit its column stands beside it in
+``_rescued_data``.
 """
 
 from __future__ import annotations
 
 import json
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -20,12 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
+from cordon.sources.schema import RESCUED, rescue_mismatches
 from cordon.sources.storage import table_exists
 
 # One fetched weather document: header fields first, the results array last.
 WEATHER_DOC_FIELDS = ("station", "start", "end", "fetched_at")
-# Files whose footers were read, and the schema (as JSON) that they were found to have together.
-RECORD = "path string, schema string"
+LINEAGE = ("_source_file", "_ingest_ts")
+# One row per ingested file: how many rows it brought, and the columns of its batch as JSON.
+RECORD = "source_file string, rows bigint, schema string, batch bigint"
 
 
 def add_lineage(df: DataFrame) -> DataFrame:
@@ -61,59 +64,83 @@ def wider_type(known: DataType, found: DataType) -> DataType:
 
 
 def union_schema(known: StructType, found: StructType) -> StructType:
-    """Every column of both schemas, in the wider of its types."""
+    """Every column of both schemas, in the wider of its types.
+
+    A column that ``known`` spells in another case adds nothing: it is a misfit, not a new column.
+    """
     types = {f.name: f.dataType for f in known}
+    spelled = {name.lower() for name in types}
     for f in found:
-        types[f.name] = wider_type(types.get(f.name, f.dataType), f.dataType)
+        if f.name in types:
+            types[f.name] = wider_type(types[f.name], f.dataType)
+        elif f.name.lower() not in spelled:
+            types[f.name] = f.dataType
+            spelled.add(f.name.lower())
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
-def files_schema(spark: SparkSession, files: list[str]) -> StructType:
-    """The union schema of Parquet files, from their footers alone.
+def same_shape(spark: SparkSession, files: list[str]) -> list[tuple[list[str], StructType]]:
+    """``files`` in groups that Spark can read with one schema each, from their footers alone.
 
     Spark merges footers in parallel but refuses files that disagree on a type. The list is then
-    halved until each part agrees, and the parts are united column by column.
+    halved until each part agrees.
     """
     try:
-        return spark.read.option("mergeSchema", "true").parquet(*files).schema
+        return [(files, spark.read.option("mergeSchema", "true").parquet(*files).schema)]
     except Py4JJavaError as err:  # Spark has no Python class for this error
         if len(files) == 1 or "CANNOT_MERGE" not in str(err):
             raise
     half = len(files) // 2
-    return union_schema(files_schema(spark, files[:half]), files_schema(spark, files[half:]))
-
-
-def recorded_schema(spark: SparkSession, record: str, known: StructType | None = None) -> StructType | None:
-    """The union of ``known`` and every schema recorded so far; None when there is neither."""
-    if table_exists(spark, record):
-        rows = spark.read.schema(RECORD).parquet(record).groupBy("schema").agg(F.min("path").alias("path"))
-        for row in rows.orderBy("path", "schema").collect():  # one row per different schema
-            found = StructType.fromJson(json.loads(row.schema))
-            known = union_schema(known or found, found)
-    return known
-
-
-def current_schema(spark: SparkSession, pattern: str, record: str, known: StructType | None = None) -> StructType | None:
-    """The union schema of all files landed so far and ``known``; None when there is neither.
-
-    A column first seen in a later file is added and no column ever disappears, so rows of
-    earlier files read NULL for new columns. The files whose footers were read are kept in the
-    table ``record`` with the schema found; only new files are opened.
-    """
-    try:
-        landed = [unquote(path) for path in spark.read.parquet(pattern).inputFiles()]
-    except AnalysisException as err:  # nothing landed yet
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        landed = []
-    files = spark.createDataFrame([(path,) for path in landed], "path string")
-    if table_exists(spark, record):
-        files = files.join(spark.read.schema(RECORD).parquet(record), "path", "left_anti")
-    new = sorted(row.path for row in files.collect())
-    if new:
-        found = files_schema(spark, new).json()
-        spark.createDataFrame([(path, found) for path in new], RECORD).write.mode("append").parquet(record)
-    return recorded_schema(spark, record, known)
+    return same_shape(spark, files[:half]) + same_shape(spark, files[half:])
+
+
+def recorded_schema(spark: SparkSession, record: str) -> StructType | None:
+    """The union of the columns of every batch so far, in their order of arrival; None before the first."""
+    if not table_exists(spark, record):
+        return None
+    united = StructType()
+    rows = spark.read.schema(RECORD).parquet(record).groupBy("schema").agg(F.min("batch").alias("batch"))
+    for row in rows.orderBy("batch", "schema").collect():  # one row per different schema
+        united = union_schema(united, StructType.fromJson(json.loads(row.schema)))
+    return united
+
+
+def declared_first(known: StructType | None, *found: StructType) -> StructType:
+    """Declared columns in their types, then any others in the widest type that they arrive in."""
+    declared = {f.name.lower() for f in known or ()}
+    others = StructType()
+    for schema in found:
+        others = union_schema(others, StructType([f for f in schema if f.name.lower() not in declared]))
+    return StructType([*(known or ()), *others])
+
+
+def _replace_batch(rows: DataFrame, target: str, by: str) -> None:
+    """Write a batch into its own folder of ``target``, in place of what a failed attempt may have left."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(target)
+
+
+def land_files(files: DataFrame, batch: int, target: str, record: str, known: StructType | None) -> None:
+    """Add the Parquet files named in ``files`` (path, at) to ``target``, each row in the table's columns."""
+    spark = files.sparkSession  # the stream's own session
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    landed = sorted(files.collect())  # names of new files only
+    if not landed:
+        return
+    shapes = same_shape(spark, [f.path for f in landed])
+    contract = declared_first(known, recorded_schema(spark, record) or StructType(), *[schema for _, schema in shapes])
+    fitted = None
+    for paths, schema in shapes:
+        rows = add_lineage(spark.read.schema(schema).parquet(*paths)).withColumn("_ingest_ts", F.timestamp_micros(F.lit(landed[0].at)))
+        delivered = StructType([f for f in contract if f.name in rows.columns and f.name not in (*LINEAGE, RESCUED)])
+        part = rescue_mismatches(rows, delivered, keep=LINEAGE)
+        fitted = part if fitted is None else fitted.unionByName(part, allowMissingColumns=True)
+    _replace_batch(fitted, target, "_ingest_ts")
+    stored = spark.read.schema(fitted.schema).parquet(target).where(F.col("_ingest_ts") == F.timestamp_micros(F.lit(landed[0].at)))
+    counts = stored.groupBy(F.col("_source_file").alias("source_file")).agg(
+        F.count("*").alias("rows"), F.count(RESCUED).alias("rescued")).collect()  # one row per file
+    columns = [f for f in fitted.schema if f.name not in LINEAGE and (f.name != RESCUED or any(r.rescued for r in counts))]
+    made = StructType(columns).json()
+    _replace_batch(spark.createDataFrame([(r.source_file, r.rows, made, batch) for r in counts], RECORD), record, "batch")
 
 
 def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str | None = None,
@@ -144,24 +171,35 @@ def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str |
 
 def ingest_parquet(spark: SparkSession, pattern: str, target: str, checkpoint: str,
                    known: StructType | None = None) -> StructType | None:
-    """Append every new Parquet file matching ``pattern`` to ``target``, unchanged, with lineage.
+    """Append every new Parquet file matching ``pattern`` to ``target``, with lineage; returns its columns so far.
 
-    Files are read with the union of their schemas and ``known`` (see :func:`current_schema`),
-    which is returned. Read ``target`` with :func:`read_ingested`. While no file has landed
-    nothing runs.
+    Columns may come, go and change from file to file. The table has every column that any file
+    brought, in the type that ``known`` declares or else the widest delivered; rows of files without
+    it read NULL. A value that its column cannot hold, and a column whose name differs from the
+    table's in case only, go to ``_rescued_data``, a column that appears with the first of them.
+    Read ``target`` with :func:`read_ingested`. While no file has landed nothing runs.
     """
-    schema = current_schema(spark, pattern, f"{checkpoint}_schema", known)
-    if schema is not None and table_exists(spark, pattern):
-        run_available(add_lineage(spark.readStream.schema(schema).parquet(pattern)), target, checkpoint)
-    return schema
-
-
-def read_ingested(spark: SparkSession, target: str, checkpoint: str, known: StructType | None = None) -> DataFrame:
+    record = f"{checkpoint}_schema"
+    if table_exists(spark, pattern):
+        listed = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+        # The content is never read. A batch that is repeated after a failure keeps its time.
+        files = listed.load(pattern).select("path", F.unix_micros(F.current_timestamp()).alias("at"))
+        query = (files.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                 .foreachBatch(lambda new, batch: land_files(new, batch, target, record, known)).start())
+        query.awaitTermination()
+    return recorded_schema(spark, record)
+
+
+def read_ingested(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
     """A table filled by :func:`ingest_parquet` with every column that any of its files has."""
-    schema = recorded_schema(spark, f"{checkpoint}_schema", known)
-    delivered = [f for f in schema if f.name not in ("source_file", "ingest_ts")]
+    schema = recorded_schema(spark, f"{checkpoint}_schema")
     lineage = [StructField("_source_file", StringType()), StructField("_ingest_ts", TimestampType())]
-    return spark.read.schema(StructType(delivered + lineage)).parquet(target)
+    return spark.read.schema(StructType([*schema, *lineage])).parquet(target)
+
+
+def ingested_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(source_file, rows) of every file ingested so far, counted once when it landed."""
+    return spark.read.schema(RECORD).parquet(f"{checkpoint}_schema").groupBy("source_file").agg(F.sum("rows").alias("rows"))
 
 
 def _results_text(doc: Column, valid: Column) -> Column:

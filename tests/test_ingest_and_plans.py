@@ -249,3 +249,21 @@ def test_layout_is_replaced_in_place_and_counted(spark, sf001):
     sizes = sum(os.path.getsize(f.removeprefix("file://")) for f in files)
     stats = {r.layout: (r.files, r.bytes) for r in exploration.table_layout_stats(spark, sf001).collect()}
     assert stats["partitioned"] == (len(files), sizes) and stats["clustered"][0] > 0
+
+
+def test_column_spelled_in_another_case_is_rescued_file_by_file(spark):
+    landing, root = _tmp(), _tmp()
+    bronze = ingestion.Bronze(spark, root)
+    spark.sql("select 1 PULocationID, 2D fee").write.parquet(f"{landing}/trips/a")
+    spark.sql("select 3 pulocationid, 'x' fee").write.parquet(f"{landing}/trips/b")
+    for _ in range(2):
+        bronze.ingest_trips(landing, "trips/*/*.parquet", "t", StructType.fromDDL("PULocationID int, fee double"))
+    got = [(r.PULocationID, r.fee, r._rescued_data and json.loads(r._rescued_data)) for r in bronze.read("t").collect()]
+    assert sorted(got, key=str) == [(1, 2.0, None), (None, None, {"pulocationid": "3", "fee": "x"})]
+    assert [r.rows for r in ingest.ingested_files(spark, bronze.checkpoint("t")).collect()] == [1, 1]
+
+
+def test_both_spellings_in_one_table_keep_their_values(spark):
+    rows = spark.range(1).select(F.lit(1).alias("Zone"), F.lit(2).alias("zone"))
+    (r,) = rescue_mismatches(rows, StructType.fromDDL("zone int")).collect()
+    assert (r.zone, json.loads(r._rescued_data)) == (2, {"Zone": "1"})
