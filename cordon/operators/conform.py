@@ -83,16 +83,18 @@ def conform_yellow(raw: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return derive_trip_columns(base, cfg.toll_start)
 
 
+def trip_columns_from_others() -> dict[str, Column]:
+    """Columns that follow from a trip's other columns alone: calendar parts, wait and the business-key hash."""
+    return {
+        "pickup_date": F.to_date("pickup_ts"),
+        "pickup_hour": F.hour("pickup_ts"),
+        "period": F.date_format("pickup_ts", "yyyy-MM"),
+        "wait_min": F.timestamp_diff("SECOND", "request_ts", "pickup_ts") / F.lit(60.0),
+        "_row_key": row_key(),
+    }
+
+
 def derive_trip_columns(df: DataFrame, toll_start: dt.date = DEFAULT.toll_start) -> DataFrame:
     """Pickup date, hour, month, fee era, wait and the business-key hash, on wall-clock time."""
-    pickup_date = F.to_date("pickup_ts")
-    out = df.select(
-        *df.columns,
-        pickup_date.alias("pickup_date"),
-        F.hour("pickup_ts").alias("pickup_hour"),
-        F.date_format("pickup_ts", "yyyy-MM").alias("period"),
-        F.when(pickup_date >= F.lit(toll_start), F.lit("toll")).otherwise(F.lit("pre_toll")).alias("fee_era"),
-        (F.timestamp_diff("SECOND", "request_ts", "pickup_ts") / F.lit(60.0)).alias("wait_min"),
-        row_key().alias("_row_key"),
-    )
-    return out.select(*TRIP_COLUMNS)
+    era = F.when(F.to_date("pickup_ts") >= F.lit(toll_start), F.lit("toll")).otherwise(F.lit("pre_toll"))
+    return df.withColumns(trip_columns_from_others() | {"fee_era": era}).select(*TRIP_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cordon.config import TRIP_COLUMNS, TRIP_KEY
+from cordon.operators.conform import trip_columns_from_others
 
 # Columns outside the key that decide which copy survives, in priority order: the earliest file
 # name, then the smallest tips, driver pay, fee, request time and duration, NULLs last. Every
@@ -33,9 +34,11 @@ def deduplicate(
     This is an aggregation, not a window: each task first reduces its own copies of a key
     (partial aggregation), so even a key whose copies make up a large share of all rows
     shuffles at most one row per task. The survivor is the minimum of a struct that orders
-    non-NULL before NULL for each column, then carries the remaining columns along.
+    non-NULL before NULL for each column, then carries the remaining columns along. Those that
+    follow from the others, such as the long row key, are not shuffled but derived again.
     """
-    rest = [c for c in trips.columns if c not in key and c not in survivor_order]
+    derived = trip_columns_from_others() if set(TRIP_COLUMNS) <= set(trips.columns) else {}
+    rest = [c for c in trips.columns if c not in key and c not in survivor_order and c not in derived]
     ordering = []
     for c in survivor_order:
         ordering += [F.col(c).isNull().alias(f"n__{c}"), F.col(c).alias(f"v__{c}")]
@@ -45,5 +48,4 @@ def deduplicate(
     cols = {c: F.col(c) for c in key}
     cols.update({c: F.col(f"s.v__{c}") for c in survivor_order})
     cols.update({c: F.col(f"s.r__{c}") for c in rest})
-    order = [c for c in TRIP_COLUMNS if c in cols] + [c for c in trips.columns if c not in TRIP_COLUMNS]
-    return grouped.select(*[cols[c].alias(c) for c in order])
+    return grouped.select(*[col.alias(c) for c, col in cols.items()]).withColumns(derived).select(*trips.columns)

@@ -3,14 +3,17 @@
 The additive marts (daily segment, platform daily, fee summary, weather demand) roll up one
 pre-aggregate of trips at their common finest grain, which carries sums and counts; means are
 recomputed from those, never averaged. The wait marts need percentiles, which do not roll up;
-they take exact ranks from the number of trips per group and wait, which does. Every
+they take exact ranks from a histogram of waits per group, which does. Every
 aggregation runs partially inside each task before its shuffle, so a hot key costs one row per
 task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT, StudyConfig
@@ -114,49 +117,76 @@ def fee_summary(grain: DataFrame) -> DataFrame:
     )
 
 
-def wait_counts(seg: DataFrame) -> DataFrame:
-    """Ride-hail trips per group and wait, in one pass over trips.
+def wait_histograms(trips: DataFrame, keys: Sequence[str] = WAIT_KEYS, n: Column | None = None) -> DataFrame:
+    """A row per group of ``keys`` with ``waits``, its number of trips by wait, shortest first (NULL before all).
 
-    Waits are whole seconds, so the rows are bounded by the calendar and the waits that occur,
-    however many trips there are.
+    ``n`` is the number of trips a row stands for, 1 if not given. Waits are whole seconds, so a
+    histogram is bounded by the waits that occur, however many trips there are, and those of
+    several groups add up (see :func:`merged_histograms`).
     """
-    return seg.filter(F.col("service") == "hvfhv").groupBy(*WAIT_KEYS, "wait_min").agg(F.count("*").alias("n"))
+    counts = trips.groupBy(*keys, "wait_min").agg(F.sum(F.lit(1) if n is None else n).alias("n"))
+    return counts.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("wait_min", "n"))).alias("waits"))
+
+
+def merged_histograms(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Histograms of coarser groups, from finer ones."""
+    rows = histograms.select(*keys, F.explode("waits").alias("w")).select(*keys, "w.wait_min", F.col("w.n").alias("_n"))
+    return wait_histograms(rows, keys, F.col("_n"))
+
 
+def _trips(waits: Column) -> Column:
+    return F.aggregate(waits, F.lit(0).cast("bigint"), lambda total, w: total + w["n"])
 
-def _wait_distribution(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Trip counts and exact percentiles of valid waits per group; ``counts`` has a row per group and wait."""
-    valid = F.col("wait_min") >= 0
-    group = Window.partitionBy(*keys, valid)
-    ranked = counts.withColumn("_total", F.sum("n").over(group)).withColumn(
-        "_rank", F.sum("n").over(group.orderBy("wait_min")))
 
-    def percentile(tenths: int) -> Column:
-        # The first wait whose last trip reaches the rank, in whole numbers.
-        return F.min(F.when(valid & (10 * F.col("_rank") >= tenths * F.col("_total")), F.col("wait_min")))
+def wait_percentile(waits: Column, tenths: int) -> Column:
+    """The smallest wait that ``tenths`` tenths of the trips in ``waits`` do not exceed; NULL without any."""
+    start = F.struct((-tenths * _trips(waits)).alias("ahead"), F.lit(None).cast("double").alias("wait"))
+    reached = F.aggregate(waits, start, lambda at, w: F.struct(
+        (at["ahead"] + 10 * w["n"]).alias("ahead"),  # reaches 0 with the wait that is asked for
+        F.coalesce(at["wait"], F.when(at["ahead"] + 10 * w["n"] >= 0, w["wait_min"])).alias("wait")))
+    return reached["wait"]
 
-    def trips(which: Column) -> Column:
-        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
 
-    return ranked.groupBy(*keys).agg(
-        F.sum("n").alias("trips"),
-        trips(valid).alias("trips_with_valid_wait"),
-        trips(F.col("wait_min") < 0).alias("negative_waits_excluded"),
-        percentile(5).alias("p50_wait_min"),
-        percentile(9).alias("p90_wait_min"),
+def _wait_distribution(histograms: DataFrame, keys: list[str]) -> DataFrame:
+    """Trip counts and exact percentiles of valid waits per group."""
+    valid = F.filter("waits", lambda w: w["wait_min"] >= 0)
+    negative = F.filter("waits", lambda w: w["wait_min"] < 0)
+    return histograms.withColumn("_valid", valid).select(
+        *keys,
+        _trips(F.col("waits")).alias("trips"),
+        _trips(F.col("_valid")).alias("trips_with_valid_wait"),
+        _trips(negative).alias("negative_waits_excluded"),
+        wait_percentile(F.col("_valid"), 5).alias("p50_wait_min"),
+        wait_percentile(F.col("_valid"), 9).alias("p90_wait_min"),
     )
 
 
-def wait_times(counts: DataFrame) -> DataFrame:
-    """Daily ride-hail wait distribution per hour, platform, segment and era, from :func:`wait_counts`."""
-    return _wait_distribution(counts, list(WAIT_KEYS)).withColumnRenamed("pickup_date", "service_date")
+def wait_times(histograms: DataFrame) -> DataFrame:
+    """Daily ride-hail wait distribution per hour, platform, segment and era, from :func:`wait_histograms`."""
+    return _wait_distribution(histograms, list(WAIT_KEYS)).withColumnRenamed("pickup_date", "service_date")
 
 
-def wait_era(counts: DataFrame) -> DataFrame:
-    """Ride-hail wait distribution over whole fee eras, per hour and for all hours together, from :func:`wait_counts`."""
+def wait_era(histograms: DataFrame) -> DataFrame:
+    """Ride-hail wait distribution over whole fee eras, per hour and for all hours together, from :func:`wait_histograms`."""
     keys = ["fee_era", "hour_scope", "pickup_hour", "platform_code", "platform", "crz_segment"]
-    all_hours = counts.withColumns({"hour_scope": F.lit("all_hours"), "pickup_hour": F.lit(None).cast("int")})
-    both = counts.withColumn("hour_scope", F.lit("by_hour")).unionByName(all_hours)
-    return _wait_distribution(both.groupBy(*keys, "wait_min").agg(F.sum("n").alias("n")), keys)
+    by_hour = merged_histograms(histograms.withColumn("hour_scope", F.lit("by_hour")), keys)
+    all_hours = by_hour.withColumns({"hour_scope": F.lit("all_hours"), "pickup_hour": F.lit(None).cast("int")})
+    return _wait_distribution(by_hour.unionByName(merged_histograms(all_hours, keys)), keys)
+
+
+def rolling_waits(histograms: DataFrame, days: int, first: dt.date, last: dt.date) -> DataFrame:
+    """Ride-hail waits over the latest ``days`` days, for every date from ``first`` to ``last``.
+
+    One row per date, platform and segment with a trip in its span. Each day's histogram joins
+    those of the dates whose span it lies in, so trips are not read again.
+    """
+    keys = ["service_date", "platform_code", "platform", "crz_segment"]
+    groups = ["pickup_date", *keys[1:]]
+    span = F.explode(F.sequence("pickup_date", F.date_add("pickup_date", days - 1)))
+    spread = merged_histograms(histograms, groups).select(span.alias("service_date"), *keys[1:], "waits")
+    merged = merged_histograms(spread.where(F.col("service_date").between(F.lit(first), F.lit(last))), keys)
+    return _wait_distribution(merged, keys).select(
+        *keys, "trips", F.col("trips_with_valid_wait").alias("valid_waits"), "p50_wait_min", "p90_wait_min")
 
 
 def weather_demand(grain: DataFrame, weather_daily: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -9,7 +9,7 @@ Stages (each stored table is a full recomputation that replaces the previous cop
    trips that stores them clustered by pickup date and pickup zone for readers.
 3. Shape the zone lookup into ``dim_zone`` and learn ``gold_crz_zones`` from Silver.
 4. Tag Silver trips of the study window with their zone segment (not stored), store one
-   pre-aggregate at the finest mart grain and one of trips per wait, and roll all marts up
+   pre-aggregate at the finest mart grain and histograms of waits, and roll all marts up
    from these two.
 
 Stored tables cut the lineage between stages: a lost executor re-runs only the stage it was
@@ -162,7 +162,7 @@ def build_marts(lake: Lakehouse, weather: DataFrame | None = None) -> None:
     wh, seg, cfg = lake.warehouse, lake.segments(), lake.cfg
     grain, waits = run_together([
         lambda: wh.replace(marts.segment_grain(seg), "gold_segment_grain", sort_by=("pickup_date",)),
-        lambda: wh.replace(marts.wait_counts(seg), "gold_wait_counts"),
+        lambda: wh.replace(marts.wait_histograms(seg.where("service = 'hvfhv'")), "gold_wait_histograms"),
     ])
     rollups = [
         lambda: wh.replace(marts.wait_times(waits), "gold_wait_times", sort_by=MART_SORT),

@@ -160,7 +160,7 @@ def test_wait_counts_and_percentiles(spark):
     waits = [-1, 0, 5, None]
     rows = [hv_row(request_datetime=None if w is None else T0 - dt.timedelta(minutes=w)) for w in waits]
     seg = conform_hvfhv(hv(spark, rows)).withColumn("crz_segment", F.lit("outside"))
-    counts = marts.wait_counts(seg)
+    counts = marts.wait_histograms(seg.where("service = 'hvfhv'"))
     r = marts.wait_times(counts).collect()[0]
     assert (r.trips, r.trips_with_valid_wait, r.negative_waits_excluded) == (4, 2, 1)
     assert (r.p50_wait_min, r.p90_wait_min) == (0.0, 5.0)
@@ -174,7 +174,7 @@ def test_wait_percentiles_are_exact_ranks(spark):
     rows = [hv_row(request_datetime=T0 - dt.timedelta(minutes=w), pickup_datetime=T0 + dt.timedelta(0)) for w in waits]
     seg = conform_hvfhv(hv(spark, rows)).withColumn("crz_segment", F.lit("outside"))
     valid = sorted(w for w in waits if w >= 0)
-    for r in marts.wait_era(marts.wait_counts(seg)).collect():
+    for r in marts.wait_era(marts.wait_histograms(seg.where("service = 'hvfhv'"))).collect():
         assert (r.trips, r.trips_with_valid_wait) == (len(waits), len(valid))
         assert r.p50_wait_min == valid[-(-len(valid) * 5 // 10) - 1]
         assert r.p90_wait_min == valid[-(-len(valid) * 9 // 10) - 1]
