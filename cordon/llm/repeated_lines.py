@@ -9,13 +9,15 @@ One document, the one with the smallest doc_id, keeps a window, and the others l
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cordon.llm.batches import map_slices
+from cordon.llm.batches import map_slices, stored
 
 SPREAD = 8  # neighbouring windows of which at least one is taken
 _ENDS = np.isin(np.arange(256), list(b".!?"))
@@ -73,6 +75,43 @@ def _window_rows(docs: DataFrame, size: int) -> DataFrame:
                       "doc_id long, key long, more int", work)
 
 
+def _repeats(windows: DataFrame) -> DataFrame:
+    """(doc_id, window) for each window that a document with a smaller doc_id has too.
+
+    The windows are shuffled once, by ranges of hash and doc_id, so one that very many documents have
+    spreads over several tasks. A task compares each row with the first of the same window. Only the
+    first and last window of a task may have a smaller doc_id elsewhere; these meet in a second step.
+    """
+    order = ["key", "more", "doc_id"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def made(doc_id: np.ndarray, window: np.ndarray, edge: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"doc_id": doc_id, "window": window, "edge": np.full(len(doc_id), edge)})
+
+        held = None  # the window of the last row, and the first doc_id that has it
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc_id, key, more = (batch[name].to_numpy() for name in ("doc_id", *order[:2]))
+            new = np.append(held is None or held[:2] != (key[0], more[0]), (key[1:] != key[:-1]) | (more[1:] != more[:-1]))
+            start = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+            first = np.where(start < 0, held[2] if held else 0, doc_id[start])
+            if held is None:
+                yield made(doc_id[:1], key[:1] ^ more[:1], edge=True)
+            again = doc_id != first
+            yield made(doc_id[again], (key ^ more)[again], edge=False)
+            held = key[-1], more[-1], first[-1]
+        if held is not None:
+            yield made(np.array([held[2]]), np.array([held[0] ^ held[1]]), edge=True)
+
+    blocks = windows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Stored, because the ranges may have other bounds when they are made again.
+    found = stored(blocks.mapInArrow(compare, "doc_id long, window long, edge boolean"))
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    edges = found.where("edge").withColumn("first", first).where("doc_id != first")
+    return found.where("not edge").unionByName(edges.drop("first")).select("doc_id", "window")
+
+
 def _without(texts: list[bytes], repeated: list[set[int]], size: int) -> list[bytes]:
     """``texts`` less their windows in ``repeated`` and those that the same text has had before."""
     found = Windows(texts, size)
@@ -115,16 +154,8 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFram
     do texts of a null doc_id unless they repeat themselves. Rows that share a doc_id count as one
     document and do not lose text to each other.
     """
-    found = _window_rows(docs, least_words)
-    repeated = (
-        found.groupBy("key", "more").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first != last").select("key", "more", "first")
-    )
-    # All windows meet the repeated ones by the first part; the second is compared within the text.
-    hits = (
-        found.select("doc_id", "key").join(repeated, "key").where("doc_id != first")
-        .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list(F.expr("key ^ more")).alias("_repeated"))
-    )
+    repeats = _repeats(_window_rows(docs, least_words))
+    hits = repeats.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("window").alias("_repeated"))
     marked = docs.join(hits, F.col("doc_id") == F.col("_of"), "left").drop("_of")
     columns = docs.columns
 
