@@ -7,19 +7,20 @@ DataFrame. Jobs that read marts share one refresh of the stored tables per proce
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cordon import session
 from cordon.config import DEFAULT
-from cordon.operators import answers, dashboards, marts, quality
+from cordon.operators import answers, dashboards, deliveries, effects, marts, quality
 from cordon.operators.conform import conform_hvfhv as _conform_hvfhv
 from cordon.operators.conform import conform_yellow as _conform_yellow
 from cordon.operators.dedup import union_services
 from cordon.operators.weather import daily_weather, station_coverage, unpivot_observations
 from cordon.operators.zones import zone_dimension as _zone_dimension
-from cordon.plans.lakehouse import Lakehouse, build_silver, build_zones, conformed_feeds, lakehouse_for
+from cordon.plans.lakehouse import Lakehouse, build_silver, build_zones, conformed_feeds, lakehouse_for, validated_table
 from cordon.sources import tables
 from cordon.sources.storage import Warehouse
 
@@ -195,6 +196,52 @@ def weather_effect(spark: SparkSession, landing: str) -> DataFrame:
     return answers.weather_effect(weather_demand(spark, landing))
 
 
+def adjusted_toll_effect(spark: SparkSession, landing: str) -> DataFrame:
+    """The gap between both segments with weekday and weather held constant, and how sure it is."""
+    return effects.adjusted_effect(daily_segment(spark, landing), weather_demand(spark, landing))
+
+
+def like_for_like_fares(spark: SparkSession, landing: str) -> DataFrame:
+    """Fares and driver pay on the same routes before and after the toll."""
+    return effects.like_for_like(trip_segments(spark, landing))
+
+
+def traffic_speed(spark: SparkSession, landing: str) -> DataFrame:
+    """Trip speed by hour within, across and outside the charged zone."""
+    return effects.traffic_speed(trip_segments(spark, landing), infer_toll_zones(spark, landing))
+
+
+def trips_under_way(spark: SparkSession, landing: str) -> DataFrame:
+    """The busiest moment of each day, by service and segment."""
+    return effects.trips_under_way(trip_segments(spark, landing))
+
+
+def rolling_waits(spark: SparkSession, landing: str, days: int = 7) -> DataFrame:
+    """Ride-hail waits over the latest ``days`` days, for every date with a full span."""
+    first = DEFAULT.study.start + dt.timedelta(days=days - 1)
+    return marts.rolling_waits(_lake(spark, landing).table("gold_wait_histograms"), days, first, DEFAULT.study.end)
+
+
+# ---- deliveries -------------------------------------------------------------------------------
+
+
+def trip_row_accounting(spark: SparkSession, landing: str) -> DataFrame:
+    """What became of every delivered trip row, per file."""
+    lake = _lake(spark, landing)
+    return deliveries.row_accounting(union_services(*[lake.table(validated_table(s)) for s in ("hvfhv", "yellow")]), lake.silver())
+
+
+def redelivered_trip_changes(spark: SparkSession, landing: str) -> DataFrame:
+    """What later deliveries of a trip would change in the published totals."""
+    lake = _lake(spark, landing)
+    return deliveries.redelivered_changes(union_services(lake.clean("hvfhv"), lake.clean("yellow")))
+
+
+def feed_outages(spark: SparkSession, landing: str) -> DataFrame:
+    """Hours in which a platform delivered far fewer trips than usual."""
+    return deliveries.feed_outages(_lake(spark, landing).silver())
+
+
 # ---- dashboard datasets -----------------------------------------------------------------------
 
 
