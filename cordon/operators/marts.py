@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cordon.config import DEFAULT, StudyConfig
 from cordon.functions.numeric import ratio, round_half_up
 from cordon.operators.joins import small_side
+from cordon.operators.weather import weather_class
 
 WAIT_KEYS = ("pickup_date", "pickup_hour", "fee_era", "platform_code", "platform", "crz_segment")
 
@@ -203,15 +204,9 @@ def weather_demand(grain: DataFrame, weather_daily: DataFrame, cfg: StudyConfig
     )
     station = small_side(station, cfg.broadcast_max_rows)
     j = daily.join(station, daily.service_date == station.obs_date, "left")
-    weather_class = (
-        F.when(F.col("snow") > 0, F.lit("snow"))
-        .when(F.col("prcp") >= cfg.wet_prcp_mm, F.lit("wet"))
-        .when(F.col("prcp").isNull(), F.lit("no_data"))
-        .otherwise(F.lit("dry"))
-    )
     return j.select(
         "service_date", "period", "fee_era", "service", "trips",
         F.col("prcp").alias("prcp_mm"), F.col("snow").alias("snow_mm"),
         F.col("tmax").alias("tmax_c"), F.col("tmin").alias("tmin_c"),
-        weather_class.alias("weather_class"),
+        weather_class(F.col("prcp"), F.col("snow"), cfg).alias("weather_class"),
     )

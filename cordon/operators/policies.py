@@ -46,6 +46,7 @@ MART_TAGS = {
 # Direct policies of the daily platform mart: row filter on the platform code, masked money.
 PLATFORM_DAILY_SCOPE = "platform_code"
 PLATFORM_DAILY_MASKED = ("total_driver_pay", "avg_driver_share")
+DIRECT_RULES = {"gold_platform_daily": (PLATFORM_DAILY_SCOPE, *PLATFORM_DAILY_MASKED)}
 
 
 def user_rows(entitlements: DataFrame, user: str) -> DataFrame:
@@ -100,9 +101,14 @@ def governed_platform_daily(mart: DataFrame, entitlements: DataFrame, user: str)
 # ---- tags -------------------------------------------------------------------------------------
 
 
-def tag_columns(df: DataFrame, tags: dict[str, tuple[str, str]]) -> DataFrame:
-    """``df`` with each tag stored in its column's metadata under ``tags``."""
+def tag_columns(df: DataFrame, tags: dict[str, tuple[str, str]], direct: Iterable[str] = ()) -> DataFrame:
+    """``df`` with each tag stored in its column's metadata under ``tags``.
+
+    Columns in ``direct`` have a rule of their own already. A tag would add a second one, so it is refused.
+    """
     for column, (name, value) in tags.items():
+        if column in direct:
+            raise ValueError(f"column {column} has a direct rule, so it can't have the tag {name}={value} too")
         if value not in ALLOWED_TAGS.get(name, ()):
             raise ValueError(f"tag {name}={value} is not allowed")
         if column in df.columns:
@@ -124,14 +130,37 @@ def apply_tag_policies(df: DataFrame, entitlements: DataFrame, user: str) -> Dat
 
     Works for any tagged table, present or future, because it reads the tags from the schema.
     """
-    scope_cols, masked_cols = [], []
-    for field in df.schema.fields:
-        tags = field.metadata.get("tags", {})
-        if tags.get("access_scope") == "partner":
-            scope_cols.append(field.name)
-        if tags.get("sensitivity") == "financial":
-            masked_cols.append(field.name)
-    return govern(df, scope_cols, masked_cols, entitlements, user)
+    return govern(df, _tagged(df, "access_scope", "partner"), _tagged(df, "sensitivity", "financial"), entitlements, user)
+
+
+def _tagged(df: DataFrame, name: str, value: str) -> list[str]:
+    return [f.name for f in df.schema.fields if f.metadata.get("tags", {}).get(name) == value]
+
+
+def for_every_reader(df: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """What every entitled reader sees of a tagged table with one partner-scoped column: ``user_email``, then its columns.
+
+    All readers are served by one join. A reader's rights are combined first, and a wildcard
+    replaces their other scopes, so a row reaches a reader once however many rows entitle them.
+    """
+    (scope,), masked = _tagged(df, "access_scope", "partner"), _tagged(df, "sensitivity", "financial")
+    wildcard = F.col("scope_value") == WILDCARD
+    readers = entitlements.groupBy("user_email").agg(
+        F.max(F.coalesce("can_see_sensitive", F.lit(False))).alias("_money"), F.max(F.coalesce(wildcard, F.lit(False))).alias("_all"))
+    rights = entitlements.select("user_email", "scope_value").distinct().join(readers, "user_email").where(~F.col("_all") | wildcard)
+    offered = df.withColumn("scope_value", F.explode(F.array(F.lit(WILDCARD), F.col(scope))))
+    return offered.join(rights, "scope_value").select(
+        "user_email", *[F.when(F.col("_money"), F.col(c)).alias(c) if c in masked else F.col(c) for c in df.columns])
+
+
+def reader_access(daily: DataFrame, fees: DataFrame, entitlements: DataFrame) -> DataFrame:
+    """Trips, driver pay and greatest driver share that each reader gets per platform and fee era, from both tagged marts."""
+    none = F.lit(None)
+    trips = for_every_reader(daily, entitlements).withColumn("avg_driver_share", none.cast("double"))
+    shares = for_every_reader(fees, entitlements).withColumns({"trips": none.cast("bigint"), "total_driver_pay": none.cast("double")})
+    columns = ["user_email", "platform_code", "fee_era", "trips", "total_driver_pay", "avg_driver_share"]
+    return trips.select(columns).unionByName(shares.select(columns)).groupBy(*columns[:3]).agg(
+        F.sum("trips").alias("trips"), F.sum("total_driver_pay").alias("driver_pay"), F.max("avg_driver_share").alias("max_driver_share"))
 
 
 def governed_rollup(governed: DataFrame, key: str, measures: dict[str, tuple[str, str]]) -> DataFrame:

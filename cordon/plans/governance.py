@@ -29,7 +29,7 @@ def _entitlements(spark: SparkSession, landing: str) -> DataFrame:
 
 def _tagged(spark: SparkSession, landing: str, mart: str) -> DataFrame:
     """A mart with its column tags applied from configuration on every read."""
-    return policies.tag_columns(lakehouse_for(spark, landing).table(mart), policies.MART_TAGS.get(mart, {}))
+    return policies.tag_columns(lakehouse_for(spark, landing).table(mart), policies.MART_TAGS.get(mart, {}), policies.DIRECT_RULES.get(mart, ()))
 
 
 def governed_platform_daily(spark: SparkSession, landing: str, user: str = DEFAULT_READER) -> DataFrame:
@@ -54,6 +54,12 @@ def governed_wait_era(spark: SparkSession, landing: str, user: str = DEFAULT_REA
     return visible.groupBy("platform_code").agg(F.count("*").alias("rows_visible"))
 
 
+def reader_access_report(spark: SparkSession, landing: str) -> DataFrame:
+    """What each entitled reader gets from the tagged marts, per platform and fee era."""
+    daily, fees = (_tagged(spark, landing, mart) for mart in ("gold_daily_segment", "gold_fee_summary"))
+    return policies.reader_access(daily, fees, _entitlements(spark, landing))
+
+
 def governed_rollup(spark: SparkSession, landing: str, user: str = DEFAULT_READER) -> DataFrame:
     """A reader's rollup of the governed daily platform mart: days, trips and pay per platform."""
     governed = governed_platform_daily(spark, landing, user)

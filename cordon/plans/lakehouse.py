@@ -25,6 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cordon import session
 from cordon.config import DEFAULT, StudyConfig
@@ -51,6 +52,7 @@ class Lakehouse:
     warehouse: Warehouse
     cfg: StudyConfig = DEFAULT
     copies: set[str] = field(default_factory=set)  # further layouts of Silver stored since the refresh
+    inputs: tuple = ()  # what had landed when the refresh began
 
     def table(self, name: str) -> DataFrame:
         return self.warehouse.read(name)
@@ -196,15 +198,22 @@ def refresh(spark: SparkSession, landing: str, root: str, cfg: StudyConfig = DEF
 _BUILT: dict[tuple[str, str], Lakehouse] = {}
 
 
+def landed_state(spark: SparkSession, landing: str) -> tuple:
+    """Number, bytes and latest change of the raw tables' files, from their listing alone."""
+    paths = [tables.table_path(landing, t) for t in (tables.FHVHV, tables.YELLOW, tables.ZONES, tables.WEATHER_DOCS)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first())
+
+
 def lakehouse_for(spark: SparkSession, landing: str, cfg: StudyConfig = DEFAULT) -> Lakehouse:
-    """The stored tables for ``landing``, refreshed once per process and reused by readers.
+    """The stored tables for ``landing``, refreshed when its files have changed and else reused by readers.
 
     Readers of marts (answers, tiles, governed views) call this instead of recomputing Silver
     and Gold each time, the way dashboards read materialized marts.
     """
     key = (os.path.realpath(landing) if "://" not in landing else landing, session.checkpoint_root(spark))
     lake = _BUILT.get(key)
-    if lake is not None and lake.warehouse.exists("_refreshed") and lake.cfg == cfg:
+    if lake is not None and lake.warehouse.exists("_refreshed") and (lake.cfg, lake.inputs) == (cfg, landed_state(spark, landing)):
         return lake
     return refreshed_lakehouse(spark, landing, cfg)
 
@@ -213,5 +222,7 @@ def refreshed_lakehouse(spark: SparkSession, landing: str, cfg: StudyConfig = DE
     """The stored tables for ``landing`` rebuilt from what has landed by now; later readers get these."""
     key = (os.path.realpath(landing) if "://" not in landing else landing, session.checkpoint_root(spark))
     digest = hashlib.sha1(f"{key[0]} {cfg}".encode()).hexdigest()[:10]  # each configuration has its own tables
+    inputs = landed_state(spark, landing)
     lake = _BUILT[key] = refresh(spark, landing, session.work_folder(spark, "lake", digest), cfg)
+    lake.inputs = inputs
     return lake

@@ -28,7 +28,7 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return table_exists(self.spark, self.path(name))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a stored table; a missing table reads as an empty frame of ``schema``."""
         if not self.exists(name):
             if schema is None:

@@ -12,6 +12,7 @@ import pytest
 from cordon.config import DEFAULT, TRIP_KEY
 from cordon.operators import effects
 from cordon.plans import analysis, lakehouse
+from tests.compare import same
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -25,20 +26,6 @@ def trips(spark, root):
 
 
 
-def close(a, b):
-    return a is b is None or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9))
-
-
-def same(df, keys, want):
-    """``df`` has one row for each key of ``want``, with its values."""
-    got = {tuple(r[k] for k in keys): [r[c] for c in df.columns if c not in keys] for r in df.collect()}
-    assert got.keys() == want.keys()
-    for key, values in want.items():
-        assert all(close(a, b) if isinstance(a, float) or isinstance(b, float) else a == b
-                   for a, b in zip(got[key], values, strict=True)), (key, got[key], values)
-    assert got
-
-
 def test_like_for_like_fares(spark, root, trips):
     want = {}
     groups = defaultdict(list)
