@@ -47,7 +47,19 @@ class Warehouse:
         cluster_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
     ) -> DataFrame:
-        """Overwrite ``name`` with ``df`` and return the stored table read back.
+        """Overwrite ``name`` with ``df`` (see :meth:`write`) and return the stored table read back."""
+        self.write(df, name, partition_by, cluster_by, sort_by)
+        return self.spark.read.parquet(self.path(name))
+
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: Sequence[str] = (),
+        cluster_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        """Overwrite ``name`` with ``df``.
 
         ``cluster_by`` range-partitions and sorts rows so each file covers a narrow key range and
         Parquet min/max statistics let readers skip files; trailing columns let the ranges split
@@ -67,7 +79,6 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
         """Append typed rows to ``name`` (created on first use) and return the appended rows."""
