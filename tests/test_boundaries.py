@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cordon.operators import answers, marts, quality, weather
 from cordon.operators.conform import conform_hvfhv, conform_yellow
-from cordon.operators.dedup import deduplicate
+from cordon.operators.dedup import deduplicate, deduplicate_sorted
 from cordon.operators.zones import infer_toll_zones, tag_segments
+from cordon.plans.lakehouse import TRIP_CLUSTER
 
 HV_SCHEMA = (
     "hvfhs_license_num string, request_datetime timestamp_ntz, on_scene_datetime timestamp_ntz, "
@@ -112,6 +113,18 @@ def test_survivor_is_first_file_then_smallest_tips(spark):
     assert out[0]._source_file == "fhvhv_tripdata_2025-01.parquet" and out[0].tips == 2.0
 
 
+def test_sorted_deduplication_shuffles_trips_once_and_keeps_the_same_rows(spark):
+    rows = [hv_row(trip_miles=float(i % 7), tips=float(i % 5) if i % 4 else None) for i in range(60)]
+    rows += [hv_row(PULocationID=None)] * 40 + [hv_row(trip_miles=0.0), hv_row(trip_miles=-0.0, tips=0.1)]
+    trips = conform_hvfhv(hv(spark, rows))
+    want = deduplicate(trips)
+    for frequent in (30, 1_000):  # with a key that is combined first, and without
+        got = deduplicate_sorted(trips, TRIP_CLUSTER, frequent=frequent, share=1.0)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_null_swapped_zones_both_survive_with_equal_row_key(spark):
     rows = [hv_row(PULocationID=None, DOLocationID=5), hv_row(PULocationID=5, DOLocationID=None)]
     out = deduplicate(conform_hvfhv(hv(spark, rows))).collect()

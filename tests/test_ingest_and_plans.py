@@ -13,6 +13,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cordon import session
 from cordon.operators import explore, quality
 from cordon.operators.conform import conform_hvfhv
 from cordon.operators.dedup import deduplicate
@@ -132,6 +133,15 @@ def test_dedup_combines_copies_before_the_shuffle(spark):
     assert "Aggregate" in before_exchange
 
 
+def test_rows_are_not_sorted_to_split_them_by_status(spark, tmp_path):
+    trips = quality.validate_trips(conform_hvfhv(spark.createDataFrame([hv_row(), hv_row(trip_miles=-1.0)], HV_SCHEMA)))
+    with session.open_folders(spark, quality.STATUSES):
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "2"
+        trips.write.partitionBy(quality.STATUS).parquet(str(tmp_path / "trips"))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert {r[0] for r in spark.read.parquet(str(tmp_path / "trips")).select(quality.STATUS).collect()} == {"clean", "quarantine"}
+
+
 def test_flagship_has_one_row_per_service(spark, data_dir):
     out = analysis.toll_gap_end_to_end(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert sorted(r.service for r in out) == ["hvfhv", "yellow"]
