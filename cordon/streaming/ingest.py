@@ -155,6 +155,7 @@ def run_available(df: DataFrame, target: str, checkpoint: str, query_name: str |
         df.writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
+        .option("compression", "zstd")
         .outputMode("append")
         .trigger(availableNow=True)
     )
