@@ -6,10 +6,15 @@ product of the two remaining lengths, so a pair is dropped as soon as its partia
 bound stays below the threshold. One matrix product per tile reads the leading components and
 adds the bound; the few surviving pairs go on in steps, and a pair that stays to the end is
 decided on the original components in double precision. No pair at the threshold is lost.
+
+Vectors are stored once, in blocks of bounded size. Tasks read the two blocks that they compare from
+there, so the disk used grows with the vectors, not with their pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,9 +23,9 @@ from pyspark.sql import functions as F
 from cordon.llm.batches import map_rows, stored
 from cordon.llm.graph import connected_components, forest
 
-BLOCK_ROWS = 4096  # vectors of one side of a tile
+BLOCK_BYTES = 16 << 20  # of vectors, at most or so; a task holds two blocks
+LEAST_ROWS, FEW_BLOCKS = 1024, 12  # a small table makes up to so many blocks, of so many vectors at least
 BASIS_ROWS = 10_000  # vectors that the component order is fitted on; it changes speed, never results
-MOST_TASKS = 50_000  # of the tile stage; beyond it a task takes several tiles
 _SLACK = 1e-4  # above the rounding error of the single-precision steps
 _STRIP = 1024
 
@@ -84,29 +89,40 @@ def pairs_at_least(x: np.ndarray, y: np.ndarray, axes: np.ndarray, least: float)
             yield i[exact], j[exact]
 
 
-def tile_links(units: DataFrame, least: float) -> DataFrame:
-    """(vec_id, n, root): per tile, each linked vector's number of links and its smallest reachable vector."""
-    axes = component_order(units)
-    sizes = units.groupBy("dims").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    tiles = (
-        units.join(sizes, "dims")
-        .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("vec_id", "unit", "own", "dims", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
+def vector_blocks(vectors: DataFrame) -> DataFrame:
+    """(dims, block, ids, units): the usable vectors, each once, in blocks that hold one length; a partition each."""
+    lengths = vectors.groupBy(F.size("embedding").alias("dims")).agg(F.count("*").alias("n")).where("dims > 0").collect()
+    sizes, first = [], 0
+    for dims, n in lengths:
+        blocks = max(-(-n * dims * 8 // BLOCK_BYTES), min(FEW_BLOCKS, -(-n // LEAST_ROWS)))
+        sizes.append((dims, first, blocks))
+        first += blocks
+    known = vectors.sparkSession.createDataFrame(sizes, "dims int, first int, blocks int")
+    dealt = usable_vectors(vectors).join(F.broadcast(known), "dims").select(
+        "dims", (F.col("first") + F.pmod(F.xxhash64("vec_id"), "blocks")).cast("int").alias("block"), "vec_id", "unit")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
+        if rows is not None:
+            once = sorted(set(zip(rows["vec_id"].to_pylist(), rows["unit"].to_pylist(), strict=True)))
+            yield pa.RecordBatch.from_pydict({
+                "dims": rows["dims"][:1].combine_chunks(), "block": rows["block"][:1].combine_chunks(),
+                "ids": [np.array([i for i, _ in once], np.int64).tobytes()], "units": [b"".join(u for _, u in once)]})
 
-    def compare(tile: pa.Table) -> pa.Table:
-        ids, own = (tile[c].to_numpy() for c in ("vec_id", "own"))
-        x = np.frombuffer(b"".join(tile["unit"].to_pylist()), np.float64).reshape(len(ids), -1)
-        left = own == tile["i"][0].as_py()
-        same = tile["i"][0] == tile["j"][0]
-        sides = [np.arange(len(ids))] * 2 if same else [np.nonzero(left)[0], np.nonzero(~left)[0]]
-        basis = axes.get(x.shape[1])
+    return dealt.repartitionById(max(1, first), "block").mapInArrow(pack, "dims int, block int, ids binary, units binary")
+
+
+def tile_links(blocks: DataFrame, axes: dict[int, np.ndarray], least: float) -> DataFrame:
+    """(vec_id, n, root): per pair of blocks, each linked vector's number of links and its smallest reachable vector."""
+
+    def compare(dims: int, same: bool, ids: list[bytes], units: list[bytes]) -> tuple[np.ndarray, ...]:
+        x, y = (np.frombuffer(u, np.float64).reshape(-1, dims) for u in units)
+        ids = np.concatenate([np.frombuffer(i, np.int64) for i in (ids[:1] if same else ids)])
         count, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
         order = np.argsort(ids, kind="stable")  # so that the smallest label is the smallest id
         place = np.argsort(order)
-        for i, j in pairs_at_least(*(x[s] for s in sides), np.eye(x.shape[1]) if basis is None else basis, least):
-            i, j = sides[0][i], sides[1][j]
+        for i, j in pairs_at_least(x, y, axes.get(dims, np.eye(dims)), least):
+            j = j if same else j + len(x)
             other = ids[i] != ids[j]
             i, j = i[other], j[other]
             count += np.bincount(i, minlength=len(ids))
@@ -115,12 +131,22 @@ def tile_links(units: DataFrame, least: float) -> DataFrame:
             if len(i):
                 label = forest(len(ids), np.concatenate([place[i], np.arange(len(ids))]), np.concatenate([place[j], label]))
         has = np.nonzero(count)[0]
-        return pa.table({"vec_id": ids[has], "n": count[has], "root": ids[order[label[place[has]]]]})
+        return ids[has], count[has], ids[order[label[place[has]]]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for t in batch.to_pylist():
+                found = compare(t["dims"], t["block"] == t["other"], [t["ids"], t["ids2"]], [t["units"], t["units2"]])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["vec_id", "n", "root"])
 
-    # A tile is little data and much work: a fixed number of partitions keeps tiles from being merged.
-    n = sum(r.blocks * (r.blocks + 1) // 2 for r in sizes.collect())
-    dealt = tiles.repartition(max(1, min(n, MOST_TASKS)), "dims", "i", "j")
-    return dealt.groupBy("dims", "i", "j").applyInArrow(compare, "vec_id long, n long, root long")
+    # Every pair of blocks once, half of them in either order, so that tasks are alike. This join
+    # shuffles nothing: a task reads one partition of each side.
+    others = blocks.select(F.col("dims").alias("dims2"), F.col("block").alias("other"), F.col("ids").alias("ids2"),
+                           F.col("units").alias("units2"))
+    in_turn = F.when((F.col("block") + F.col("other")) % 2 == 0, F.col("block") <= F.col("other")).otherwise(
+        F.col("block") > F.col("other"))
+    tiles = blocks.hint("shuffle_replicate_nl").join(others, in_turn & (F.col("dims") == F.col("dims2")))
+    return tiles.drop("dims2").mapInArrow(run, "vec_id long, n long, root long")
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -132,8 +158,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     nothing. Rows that repeat a vec_id and vector count once, and each gets the same result. A
     null vec_id gives a null component and is kept. An empty table gives an empty result.
     """
-    units = stored(usable_vectors(vectors).dropDuplicates(["vec_id", "unit"]))
-    found = stored(tile_links(units, least))
+    axes = component_order(usable_vectors(vectors))
+    found = stored(tile_links(stored(vector_blocks(vectors)), axes, least))
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     joined = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     return (
