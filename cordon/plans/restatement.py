@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cordon.config import DEFAULT, StudyConfig
 from cordon.operators import marts, quality
 from cordon.operators.conform import conform_hvfhv, conform_yellow
-from cordon.operators.dedup import deduplicate, union_services
+from cordon.operators.dedup import deduplicate_sorted, union_services
 from cordon.operators.zones import infer_toll_zones, tag_segments, zone_dimension
 from cordon.plans.lakehouse import SILVER_CLUSTER, run_together
 from cordon.sources.versions import StoredTable, Version, VersionedTables, with_days
@@ -65,7 +65,7 @@ class PublishedTrips:
         old = before.tables.get("silver_trips")
         if old is not None:
             arrived = arrived.unionByName(before.read("silver_trips", _days(arrived)))
-        stored = self.tables.store_days(deduplicate(arrived), "silver_trips", "pickup_date", SILVER_CLUSTER)
+        stored = self.tables.store_days(deduplicate_sorted(arrived, SILVER_CLUSTER), "silver_trips", "pickup_date")
         kept = before.having({"silver_trips": stored}).read("silver_trips").where(F.col("_source_file").isin(files))
         changed = _days(kept)
         return before.having({"silver_trips": with_days(old, stored, changed)}), changed

@@ -13,7 +13,7 @@ from cordon.operators import answers, marts, quality, weather
 from cordon.operators.conform import conform_hvfhv, conform_yellow
 from cordon.operators.dedup import deduplicate, deduplicate_sorted
 from cordon.operators.zones import infer_toll_zones, tag_segments
-from cordon.plans.lakehouse import TRIP_CLUSTER
+from cordon.plans.lakehouse import SILVER_CLUSTER
 
 HV_SCHEMA = (
     "hvfhs_license_num string, request_datetime timestamp_ntz, on_scene_datetime timestamp_ntz, "
@@ -119,7 +119,7 @@ def test_sorted_deduplication_shuffles_trips_once_and_keeps_the_same_rows(spark)
     trips = conform_hvfhv(hv(spark, rows))
     want = deduplicate(trips)
     for frequent in (30, 1_000):  # with a key that is combined first, and without
-        got = deduplicate_sorted(trips, TRIP_CLUSTER, frequent=frequent, share=1.0)
+        got = deduplicate_sorted(trips, SILVER_CLUSTER, frequent=frequent, share=1.0)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
