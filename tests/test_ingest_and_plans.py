@@ -136,7 +136,7 @@ def test_dedup_combines_copies_before_the_shuffle(spark):
 def test_rows_are_not_sorted_to_split_them_by_status(spark, tmp_path):
     trips = quality.validate_trips(conform_hvfhv(spark.createDataFrame([hv_row(), hv_row(trip_miles=-1.0)], HV_SCHEMA)))
     with session.open_folders(spark, quality.STATUSES):
-        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "2"
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "3"  # at the limit Spark sorts
         trips.write.partitionBy(quality.STATUS).parquet(str(tmp_path / "trips"))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert {r[0] for r in spark.read.parquet(str(tmp_path / "trips")).select(quality.STATUS).collect()} == {"clean", "quarantine"}
