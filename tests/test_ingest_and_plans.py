@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cordon import session
+from cordon.config import TRIP_COLUMNS
+from cordon.functions.keys import row_key
 from cordon.operators import explore, quality
 from cordon.operators.conform import conform_hvfhv
 from cordon.operators.dedup import deduplicate
@@ -277,3 +279,12 @@ def test_both_spellings_in_one_table_keep_their_values(spark):
     rows = spark.range(1).select(F.lit(1).alias("Zone"), F.lit(2).alias("zone"))
     (r,) = rescue_mismatches(rows, StructType.fromDDL("zone int")).collect()
     assert (r.zone, json.loads(r._rescued_data)) == (2, {"Zone": "1"})
+
+
+def test_the_long_row_key_is_derived_when_trips_are_read(spark, sf001):
+    lake = lakehouse.lakehouse_for(spark, sf001)
+    for name in ("silver_trips", "silver_hvfhv_validated", "silver_yellow_validated"):
+        assert "_row_key" not in lake.table(name).columns
+    for trips in (lake.silver(), lake.clean("hvfhv"), lake.quarantine("yellow").drop("quarantine_reasons")):
+        assert trips.columns == list(TRIP_COLUMNS)
+        assert trips.where(F.col("_row_key").isNull() | (F.col("_row_key") != row_key())).isEmpty()
