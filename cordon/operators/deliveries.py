@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT, TRIP_KEY, StudyConfig
 from cordon.operators.dedup import SURVIVOR_ORDER
+from cordon.operators.joins import small_side
 from cordon.operators.quality import STATUS
 
 
@@ -34,11 +35,14 @@ def row_accounting(validated: DataFrame, silver: DataFrame, cfg: StudyConfig = D
 def redelivered_changes(clean: DataFrame) -> DataFrame:
     """Copies of trips that were delivered more than once, by the files of the kept row and the copy.
 
-    Copies that are equal in file and money are counted together before a trip's copies meet, so
-    a trip repeated very often takes few rows.
+    Few trips are delivered more than once. They are found by a hash of their key, so that no other
+    trip is shuffled whole. Copies that are equal in file and money are counted together before a
+    trip's copies meet, so a trip repeated very often takes few rows.
     """
     money = ["tips", "driver_pay", "cbd_congestion_fee"]
-    variants = clean.groupBy(*TRIP_KEY, "_source_file", *money).agg(F.count("*").alias("n"))
+    marked = clean.withColumn("_mark", F.xxhash64(*TRIP_KEY))
+    repeated = marked.groupBy("_mark").agg(F.count("*").alias("n")).where("n > 1").select("_mark")
+    variants = marked.join(small_side(repeated), "_mark", "left_semi").groupBy(*TRIP_KEY, "_source_file", *money).agg(F.count("*").alias("n"))
     order = [part for c in SURVIVOR_ORDER if c in variants.columns for part in (F.col(c).isNull(), F.col(c))]
     trip = Window.partitionBy(*TRIP_KEY)
     both = variants.withColumns({

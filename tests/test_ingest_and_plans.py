@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from cordon import session
 from cordon.config import TRIP_COLUMNS
 from cordon.functions.keys import row_key
-from cordon.operators import explore, quality
+from cordon.operators import deliveries, explore, quality
 from cordon.operators.conform import conform_hvfhv
 from cordon.operators.dedup import deduplicate
 from cordon.operators.zones import join_zones, tag_segments
@@ -288,3 +288,10 @@ def test_the_long_row_key_is_derived_when_trips_are_read(spark, sf001):
     for trips in (lake.silver(), lake.clean("hvfhv"), lake.quarantine("yellow").drop("quarantine_reasons")):
         assert trips.columns == list(TRIP_COLUMNS)
         assert trips.where(F.col("_row_key").isNull() | (F.col("_row_key") != row_key())).isEmpty()
+
+
+def test_only_repeated_trips_are_shuffled_whole(spark):
+    rows = [hv_row(trip_miles=float(i)) for i in range(1, 50)] + [hv_row(trip_miles=1.0, tips=9.0)]
+    changes = deliveries.redelivered_changes(conform_hvfhv(spark.createDataFrame(rows, HV_SCHEMA)))
+    assert [(r.copies, r.changed_copies) for r in changes.collect()] == [(1, 1)]
+    assert "LeftSemi" in _plan(changes) and "BroadcastHashJoin" in _plan(changes)
