@@ -9,7 +9,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from cordon.operators import answers, marts, quality, weather
+from cordon.operators import answers, dedup, marts, quality, weather
 from cordon.operators.conform import conform_hvfhv, conform_yellow
 from cordon.operators.dedup import deduplicate, deduplicate_sorted
 from cordon.operators.zones import infer_toll_zones, tag_segments
@@ -125,6 +125,14 @@ def test_sorted_deduplication_shuffles_trips_once_and_keeps_the_same_rows(spark)
     assert plan.count("Exchange") == 1
 
 
+def test_tasks_sort_a_bounded_number_of_trips_however_well_they_compress(spark, monkeypatch):
+    trips = conform_hvfhv(hv(spark, [hv_row(trip_miles=float(i), DOLocationID=i) for i in range(60)]))
+    monkeypatch.setattr(dedup, "RANGE", 10)
+    assert deduplicate_sorted(trips, SILVER_CLUSTER).rdd.getNumPartitions() == 6
+    monkeypatch.undo()
+    assert [dedup.sorted_ranges(n) for n in (0, 500_001, 300_000_000, 1_000_000_000)] == [1, 2, 200, 500]
+
+
 def test_null_swapped_zones_both_survive_with_equal_row_key(spark):
     rows = [hv_row(PULocationID=None, DOLocationID=5), hv_row(PULocationID=5, DOLocationID=None)]
     out = deduplicate(conform_hvfhv(hv(spark, rows))).collect()
