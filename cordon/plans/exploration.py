@@ -11,9 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cordon.functions.keys import row_key
 from cordon.operators import explore
+from cordon.operators.dedup import sorted_ranges
 from cordon.operators.zones import join_zones
-from cordon.plans.lakehouse import Lakehouse, lakehouse_for
+from cordon.plans.lakehouse import SILVER_CLUSTER, Lakehouse, lakehouse_for
 
 DEFAULT_PERIOD = "2025-01"
 SCAN_ZONE = 132
@@ -61,12 +63,16 @@ LAYOUTS = {"partitioned": ("pickup_date",), "clustered": ()}
 
 
 def write_layout(lake: Lakehouse, layout: str, period: str = DEFAULT_PERIOD) -> DataFrame:
-    """Store one month of Silver in ``layout``, replacing its earlier copy; returns the stored table."""
+    """Store one month of Silver in ``layout``, replacing its earlier copy; returns the stored table.
+
+    As in Silver itself, the row key is derived on reading: it would take more room than all other columns.
+    """
     silver, name = lake.silver(), f"trips_{layout}_{period}"
-    stored = lake.warehouse.replace(explore.in_period(silver, period), name, partition_by=LAYOUTS[layout],
-                                    cluster_by=("pickup_date", "pu_zone_id", "pickup_ts", "_row_key"))
+    month = explore.in_period(silver, period)
+    stored = lake.warehouse.replace(month.drop("_row_key"), name, partition_by=LAYOUTS[layout], cluster_by=SILVER_CLUSTER,
+                                    ranges=sorted_ranges(month.count()))
     lake.copies.add(name)
-    return stored.select(*silver.columns)
+    return stored.withColumn("_row_key", row_key()).select(*silver.columns)
 
 
 def stored_layout(lake: Lakehouse, layout: str, period: str = DEFAULT_PERIOD) -> str:

@@ -263,6 +263,15 @@ def test_layout_is_replaced_in_place_and_counted(spark, sf001):
     assert stats["partitioned"] == (len(files), sizes) and stats["clustered"][0] > 0
 
 
+def test_copies_of_a_month_leave_out_the_long_row_key(spark, sf001):
+    lake = lakehouse.lakehouse_for(spark, sf001)
+    month = lake.silver().where(F.col("period") == "2025-01")
+    for layout in exploration.LAYOUTS:
+        stored = exploration.write_layout(lake, layout)
+        assert "_row_key" not in lake.table(exploration.stored_layout(lake, layout)).columns
+        assert stored.exceptAll(month).isEmpty() and month.exceptAll(stored).isEmpty()
+
+
 def test_column_spelled_in_another_case_is_rescued_file_by_file(spark):
     landing, root = _tmp(), _tmp()
     bronze = ingestion.Bronze(spark, root)
