@@ -116,7 +116,8 @@ def declared_first(known: StructType | None, *found: StructType) -> StructType:
 
 def _replace_batch(rows: DataFrame, target: str, by: str) -> None:
     """Write a batch into its own folder of ``target``, in place of what a failed attempt may have left."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(target)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+    writer.partitionBy(by).parquet(target)
 
 
 def land_files(files: DataFrame, batch: int, target: str, record: str, known: StructType | None) -> None:

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from cordon import session
 from cordon.operators.joins import small_side
 from cordon.plans.lakehouse import run_together
 
@@ -36,3 +37,12 @@ def test_small_side_broadcasts_only_within_the_limit(spark):
         assert "BroadcastHashJoin" not in _plan(big.join(small_side(dim, 9), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_shuffled_files_go_with_the_write_that_made_them(spark, tmp_path):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllBlocks().mkString(" ").count("shuffle_")
+    with session.shuffle_files_removed(spark):
+        spark.range(1000).repartition(3, "id").write.parquet(f"{tmp_path}/rows")
+    assert disk.getAllBlocks().mkString(" ").count("shuffle_") <= before
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 1000
