@@ -14,15 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cordon.config import DEFAULT, StudyConfig
-from cordon.operators import dashboards
+from cordon.operators import dashboards, quality
 from cordon.operators import release as ops
+from cordon.operators.dedup import union_services
 from cordon.plans.ingestion import Bronze, stream_silver
-from cordon.plans.lakehouse import Lakehouse, rebuild_from_clean, run_together
+from cordon.plans.lakehouse import Lakehouse, rebuild_from_silver, run_together, store_silver, validated_table
 from cordon.plans.release import DATASETS, OpsTables, raise_incident, refresh_release_status
 from cordon.sources import tables
 from cordon.sources.storage import Warehouse
 from cordon.streaming.ingest import add_lineage, ingested_files
 
+def _silver_table(runs: int) -> str:
+    """Where Silver is after so many runs: each run writes beside the table of the one before."""
+    return f"silver_trips_{runs % 2}"
+
+
 FILE_SCHEMAS = {"hvfhv": tables.HVFHV_FILE_SCHEMA, "yellow": tables.YELLOW_FILE_SCHEMA}
 RUNS = (
     "run int, files array<string>, raw_rows bigint, clean_rows bigint, quarantined_rows bigint, silver_trips bigint, "
@@ -42,6 +48,7 @@ class BuildRuns:
         self.lake = Lakehouse(Warehouse(spark, f"{root}/lake"), cfg)
         self.ops = OpsTables(spark, root=f"{root}/ops")
         self.dashboards = Warehouse(spark, f"{root}/dashboards")
+        self.lake.silver_table = _silver_table(self.history().count())
 
     def history(self) -> DataFrame:
         """One row per run so far: what it landed, the tables it left, its gate and the run that dashboards show."""
@@ -53,7 +60,7 @@ class BuildRuns:
         number = earlier.runs + 1
         run_id = f"run-{number}"
         new = self._land(now)
-        self._refresh()
+        self._refresh(number)
         checked = self._reconcile(new, run_id, now)
         gate = self.ops.wh.replace(
             ops.quality_gate(self.ops.read("reconciliation"), self.lake.table("gold_crz_zones"), run_id, self.lake.cfg), f"gate_{number}")
@@ -90,11 +97,37 @@ class BuildRuns:
     def _landed(self) -> list[str]:
         return [s for s in self.arrivals if self.bronze.wh.exists(s)]
 
-    def _refresh(self) -> None:
+    def _refresh(self, number: int) -> None:
         """Validate new rows, then replace every table that depends on all trips."""
         wh = self.lake.warehouse
         stream_silver(self.spark, {s: (self.bronze.wh.path(s), self.bronze.read(s).schema) for s in self._landed()}, wh)
-        rebuild_from_clean(wh, [self.lake.clean(s) for s in self._landed()], self.zones, None, self.lake.cfg)
+        self._replace_silver(number)
+        rebuild_from_silver(self.lake, self.zones, None)
+
+    def _replace_silver(self, number: int) -> None:
+        """Replace Silver by the trips of all files, shuffling only those that new trips may be copies of.
+
+        Copies of a trip share their service and pickup day, and the best of all copies is the best of
+        the stored one and the new ones. The former table, from which the new one is made, stays until the next run.
+        """
+        wh, former, table = self.lake.warehouse, _silver_table(number - 1), _silver_table(number)
+        validated = {s: self.lake.table(validated_table(s)) for s in self._landed()}
+        files = {path.rsplit("/", 1)[1] for rows in validated.values() for path in rows.inputFiles()}
+        known = {r.name for r in wh.read(f"{former}_files").collect()} if number > 1 else set()
+        fresh = F.col("_metadata.file_name").isin(sorted(files - known))
+        arrived = [quality.clean_part(rows.where(fresh)) for rows in validated.values()]
+        settled = None
+        if number > 1:
+            days = union_services(*arrived).select("service", "pickup_date").distinct().collect()
+            shared = F.lit(False)
+            for service in {r.service for r in days}:
+                same_day = F.col("pickup_date").isin([r.pickup_date for r in days if r.service == service])
+                shared = shared | ((F.col("service") == service) & same_day)
+            stored = Lakehouse(wh, self.lake.cfg, silver_table=former).silver()
+            arrived, settled = [*arrived, stored.where(shared)], stored.where(~shared)
+        store_silver(wh, arrived, table, settled)
+        wh.replace(self.spark.createDataFrame([(name,) for name in files], "name string"), f"{table}_files")
+        self.lake.silver_table = table
 
     def _reconcile(self, new: DataFrame, run_id: str, now: dt.datetime) -> DataFrame:
         manifest = self.ops.read("file_manifest")

@@ -1,13 +1,15 @@
 """Build runs over arriving files, what readers get, and weather revised after a release."""
 
+import contextlib
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
 from cordon.operators import policies
+from cordon.operators.dedup import deduplicate, deduplicate_sorted
 from cordon.operators.weather import release_revisions
-from cordon.plans import governance
+from cordon.plans import governance, lakehouse
 from cordon.plans.backfill import BuildRuns
 from cordon.plans.release import IncidentRaised
 from cordon.sources import tables
@@ -47,6 +49,29 @@ def test_a_failed_run_is_on_record_and_leaves_dashboards_alone(spark, data_dir,
     assert runs.dashboards.read("daily_trips_yellow").count() > shown
 
 
+def test_a_run_shuffles_only_days_with_new_trips_and_keeps_the_best_copies(spark, data_dir, tmp_path, monkeypatch):
+    trips = tables.read_table(spark, f"{data_dir}/sf0.01", tables.YELLOW)
+    runs = BuildRuns(spark, f"{tmp_path}/runs", {"yellow": f"{tmp_path}/drops/*"}, tables.read_table(spark, f"{data_dir}/sf0.01", tables.ZONES))
+    shuffled = []
+
+    def counted(rows, *args):
+        shuffled.append(rows.count())
+        return deduplicate_sorted(rows, *args)
+
+    monkeypatch.setattr(lakehouse, "deduplicate_sorted", counted)
+    months = [trips.where(F.col("source_file") == f"yellow_tripdata_{m}.parquet") for m in ("2024-11", "2025-01")]
+    # Made-up redelivery: some November trips come again, in a file whose name sorts before the first.
+    again = months[0].where("tip_amount > 3").withColumn("tip_amount", F.lit(1.0))
+    again = again.withColumn("source_file", F.lit("yellow_tripdata_2024-10.parquet"))
+    for name, rows in zip(("2024-11", "2025-01", "2024-10"), (*months, again), strict=True):
+        rows.write.parquet(f"{tmp_path}/drops/yellow_tripdata_{name}.parquet")
+        with contextlib.suppress(IncidentRaised):
+            runs.run(NOW)
+        want, got = deduplicate(runs.lake.clean("yellow")), runs.lake.silver()
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert shuffled[1] < months[1].count() + 100  # November's trips stay as they are
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_readers_at_once_get_what_each_gets_alone(spark, data_dir, folder):
     root, want = f"{data_dir}/{folder}", {}
